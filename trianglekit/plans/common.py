@@ -43,3 +43,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def graph_and_triangles(edges: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Materialize clean edges once and return them with their (lazy) triangles."""
+    from trianglekit.operators.triangles import materialize, orient_by_degree, triangles_from_oriented
+
+    kept = materialize(edges.select(*by, "u", "v"))
+    oriented = materialize(orient_by_degree(kept, by))
+    return kept, triangles_from_oriented(oriented, by)

@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trianglekit.operators.triangles import count_per_graph, triangles
+from trianglekit.operators import metrics
+from trianglekit.operators.adjacency import forward_adjacency, forward_wedge_counts
+from trianglekit.operators.ranking import top_k_per_group
+from trianglekit.operators.triangles import count_per_graph, triangles, vertex_degrees
 from trianglekit.plans.common import (
     file_graphs,
+    graph_and_triangles,
+    line_edges,
     merged_graph,
     output_location,
     write_table,
@@ -22,6 +27,10 @@ from trianglekit.sources import tables
 BY_PATH = ["path"]
 
 
+def _listed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.edge_files(spark, data_dir).select("path")
+
+
 def triangles_all_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """``path, a, b, c``: the triangles of every file's own graph, written partitioned by path."""
     tri = triangles(file_graphs(spark, data_dir), BY_PATH)
@@ -32,7 +41,7 @@ def triangles_all_files(spark: SparkSession, data_dir: str, output: str | None =
 def triangle_counts_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, n_triangles``: every listed file's triangle count, zero-byte files included."""
     tri = triangles(file_graphs(spark, data_dir), BY_PATH)
-    return count_per_graph(tri, tables.edge_files(spark, data_dir), BY_PATH)
+    return count_per_graph(tri, _listed_paths(spark, data_dir), BY_PATH)
 
 
 def triangles_all_lines_merged(spark: SparkSession, data_dir: str,
@@ -48,3 +57,139 @@ def triangles_through_vertex(spark: SparkSession, data_dir: str, vertex: str = "
     tri = triangles(file_graphs(spark, data_dir), BY_PATH)
     v = F.lit(vertex)
     return tri.where((F.col("a") == v) | (F.col("b") == v) | (F.col("c") == v))
+
+
+def vertex_degree_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, vertex, degree``: distinct neighbours of every vertex of every file graph."""
+    return vertex_degrees(file_graphs(spark, data_dir), BY_PATH)
+
+
+def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, degree, n_vertices``: the degree histogram of every file graph."""
+    return metrics.degree_distribution(vertex_degree_table(spark, data_dir), BY_PATH)
+
+
+def _vertex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    edges, tri = graph_and_triangles(file_graphs(spark, data_dir), BY_PATH)
+    return metrics.vertex_triangle_counts(edges, tri, BY_PATH)
+
+
+def vertex_triangle_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, vertex, n_triangles``: triangles on every vertex of every file graph."""
+    return _vertex_counts(spark, data_dir).select("path", "vertex", "n_triangles")
+
+
+def edge_triangle_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, u, v, support``: triangles on every clean edge of every file graph."""
+    edges, tri = graph_and_triangles(file_graphs(spark, data_dir), BY_PATH)
+    return metrics.edge_support(edges, tri, BY_PATH)
+
+
+def edges_outside_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, u, v``: the clean edges of every file graph that lie in no triangle."""
+    edges, tri = graph_and_triangles(file_graphs(spark, data_dir), BY_PATH)
+    from trianglekit.operators.triangles import triangle_edge_rows
+
+    sides = triangle_edge_rows(tri, BY_PATH).select("path", "u", "v")
+    return edges.join(sides, ["path", "u", "v"], "left_anti")
+
+
+def local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, vertex, degree, n_triangles, coefficient`` for every vertex of every file graph."""
+    return metrics.local_clustering(_vertex_counts(spark, data_dir), BY_PATH)
+
+
+def graph_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, n_triangles, n_two_paths, transitivity, avg_clustering`` per listed file."""
+    per_graph = metrics.graph_transitivity(_vertex_counts(spark, data_dir), BY_PATH)
+    return _listed_paths(spark, data_dir).join(per_graph, "path", "left").select(
+        "path",
+        F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles"),
+        F.coalesce("n_two_paths", F.lit(0)).cast("bigint").alias("n_two_paths"),
+        "transitivity",
+        "avg_clustering",
+    )
+
+
+def triangle_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, n_vertices, n_in_triangles, ratio`` per file graph with edges."""
+    return metrics.triangle_participation(_vertex_counts(spark, data_dir), BY_PATH)
+
+
+def top_triangle_vertices(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """``rank, path, vertex, n_triangles``: the ``k`` vertices on the most triangles overall."""
+    counts = vertex_triangle_count_table(spark, data_dir)
+    top = counts.orderBy(F.desc("n_triangles"), "path", "vertex").limit(k)
+    ranked = top_k_per_group(
+        top.withColumn("_all", F.lit(0)), ["_all"],
+        [F.desc("n_triangles"), F.col("path"), F.col("vertex")], k, salt_buckets=1,
+    )
+    return ranked.select(F.col("rank").cast("int"), "path", "vertex", "n_triangles")
+
+
+def top_degree_vertices(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``path, rank, vertex, degree``: the ``k`` highest-degree vertices of every file graph."""
+    ranked = top_k_per_group(
+        vertex_degree_table(spark, data_dir), BY_PATH,
+        [F.desc("degree"), F.col("vertex")], k, salt_key=["vertex"],
+    )
+    return ranked.select("path", F.col("rank").cast("int"), "vertex", "degree")
+
+
+def forward_wedge_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, n_edges, n_forward_wedges, max_forward_degree`` per listed file."""
+    counts = forward_wedge_counts(file_graphs(spark, data_dir), BY_PATH)
+    return _listed_paths(spark, data_dir).join(counts, "path", "left").select(
+        "path",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("n_edges", "n_forward_wedges", "max_forward_degree")],
+    )
+
+
+def forward_adjacency_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``graph_id, vertex, neighbors``: the forward adjacency of every file graph."""
+    adj = forward_adjacency(file_graphs(spark, data_dir), BY_PATH)
+    return adj.select(F.col("path").alias("graph_id"), "vertex", "neighbors")
+
+
+def shared_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``a, b, c, n_files, paths``: triangles found in the own graphs of two or more files."""
+    tri = triangles(file_graphs(spark, data_dir), BY_PATH)
+    grouped = tri.groupBy("a", "b", "c").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sort_array(F.collect_list("path")).alias("paths")
+    )
+    return grouped.where(F.col("n_files") >= 2)
+
+
+def triangle_counts_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``collection, n_files, n_edges, n_triangles``: each collection's files as one merged graph."""
+    files = tables.edge_files(spark, data_dir).select("path", "collection")
+    raw = line_edges(spark, data_dir).select("path", "src", "dst").join(files, "path")
+    from trianglekit.operators.edges import clean_edges
+
+    by = ["collection"]
+    edges, tri = graph_and_triangles(clean_edges(raw, by), by)
+    n_files = files.groupBy("collection").agg(F.count(F.lit(1)).alias("n_files"))
+    n_edges = edges.groupBy("collection").agg(F.count(F.lit(1)).alias("n_edges"))
+    n_tri = tri.groupBy("collection").agg(F.count(F.lit(1)).alias("n_triangles"))
+    return n_files.join(n_edges, "collection", "left").join(n_tri, "collection", "left").select(
+        "collection",
+        "n_files",
+        F.coalesce("n_edges", F.lit(0)).cast("bigint").alias("n_edges"),
+        F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles"),
+    )
+
+
+def export_clean_edge_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """``path, value``: every file's clean edges written back as ``u,v`` text, one folder per file.
+
+    Text is written with ``partitionBy("path")``, so each file graph gets its
+    own folder of plain edge-list files that the line-edge rule reads back into
+    the same graph (labels with outer white space excepted).
+    """
+    lines = file_graphs(spark, data_dir).select(
+        "path", F.concat_ws(",", "u", "v").alias("value")
+    )
+    target = output or output_location(spark, "export_clean_edge_lists")
+    lines.write.mode("overwrite").partitionBy("path").text(target)
+    return spark.read.text(target).select("path", "value")
