@@ -193,3 +193,72 @@ def export_clean_edge_lists(spark: SparkSession, data_dir: str, output: str | No
     target = output or output_location(spark, "export_clean_edge_lists")
     lines.write.mode("overwrite").partitionBy("path").text(target)
     return spark.read.text(target).select("path", "value")
+
+
+def k_truss(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """``path, u, v``: the clean edges of every file graph's k-truss."""
+    from trianglekit.operators.truss import k_truss as peel
+
+    if k < 3:
+        raise ValueError("k must be at least 3")
+    edges, tri = graph_and_triangles(file_graphs(spark, data_dir), BY_PATH)
+    return peel(edges, tri, k, BY_PATH)
+
+
+def truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, u, v, trussness``: the truss number of every clean edge of every file graph."""
+    from trianglekit.operators.truss import truss_numbers as decompose
+
+    edges, tri = graph_and_triangles(file_graphs(spark, data_dir), BY_PATH)
+    return decompose(edges, tri, BY_PATH).select("path", "u", "v", F.col("trussness").cast("int"))
+
+
+def triangle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, a, b, c, comp_a, comp_b, comp_c``: triangle communities of every file graph."""
+    from trianglekit.operators.components import triangle_components as communities
+
+    return communities(triangles(file_graphs(spark, data_dir), BY_PATH), BY_PATH)
+
+
+def approx_distinct_vertices(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+    """``path, n_vertices_est``: HyperLogLog++ estimate of each file graph's vertex count.
+
+    Works straight from the parsed lines (endpoints of non-loop line edges are
+    exactly the vertices of the clean graph), so no edge deduplication shuffle is
+    needed: only per-path sketches travel.  ``rsd`` is the relative standard error.
+    """
+    raw = line_edges(spark, data_dir).where(F.col("src") != F.col("dst"))
+    ends = raw.select("path", F.explode(F.array("src", "dst")).alias("vertex"))
+    return ends.groupBy("path").agg(
+        F.approx_count_distinct("vertex", rsd).cast("double").alias("n_vertices_est")
+    )
+
+
+def approx_degree_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """``path, p50, p90, p99, max_degree``: approximate degree percentiles per file graph.
+
+    ``percentile_approx`` keeps a mergeable summary per path whose rank error is
+    at most n / ``accuracy``; the maximum is exact.
+    """
+    degrees = vertex_degree_table(spark, data_dir)
+    q = degrees.groupBy("path").agg(
+        F.percentile_approx("degree", [0.5, 0.9, 0.99], accuracy).alias("_q"),
+        F.max("degree").alias("max_degree"),
+    )
+    return q.select(
+        "path",
+        F.col("_q")[0].cast("bigint").alias("p50"),
+        F.col("_q")[1].cast("bigint").alias("p90"),
+        F.col("_q")[2].cast("bigint").alias("p99"),
+        F.col("max_degree").cast("bigint"),
+    )
+
+
+def approx_triangle_counts_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, n_triangles_est``: triangle count of every listed file graph.
+
+    The degree-ordered count is O(m^1.5) and never lists more than the triangles
+    themselves, so it is returned exactly (zero error) rather than sampled.
+    """
+    counts = triangle_counts_all_files(spark, data_dir)
+    return counts.select("path", F.col("n_triangles").cast("double").alias("n_triangles_est"))

@@ -199,3 +199,13 @@ def approx_feed_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.where(F.col("n_two_paths") > 0).select(
         "graph_name", F.col("transitivity").alias("transitivity_est")
     )
+
+
+def feed_truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``graph_name, u, v, trussness``: the truss number of every clean feed edge."""
+    from trianglekit.operators.truss import truss_numbers
+
+    edges, tri = graph_and_triangles(feed_edges(records(spark, data_dir)), BY_GRAPH)
+    return truss_numbers(edges, tri, BY_GRAPH).select(
+        "graph_name", "u", "v", F.col("trussness").cast("int")
+    )
