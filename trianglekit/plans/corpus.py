@@ -15,6 +15,7 @@ from trianglekit.operators.adjacency import forward_adjacency, forward_wedge_cou
 from trianglekit.operators.ranking import top_k_per_group
 from trianglekit.operators.triangles import count_per_graph, triangles, vertex_degrees
 from trianglekit.plans.common import (
+    CLEAN_GRAPHS_SQL,
     file_graphs,
     graph_and_triangles,
     line_edges,
@@ -262,3 +263,74 @@ def approx_triangle_counts_all_files(spark: SparkSession, data_dir: str) -> Data
     """
     counts = triangle_counts_all_files(spark, data_dir)
     return counts.select("path", F.col("n_triangles").cast("double").alias("n_triangles_est"))
+
+
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state exactly.
+_SIDES_SQL = """,
+sides AS (SELECT path, a AS u, b AS v FROM ftri UNION ALL SELECT path, a, c FROM ftri
+          UNION ALL SELECT path, b, c FROM ftri)
+"""
+TRIANGLES_ALL_FILES_SQL = CLEAN_GRAPHS_SQL + "SELECT path, a, b, c FROM ftri"
+TRIANGLE_COUNTS_ALL_FILES_SQL = CLEAN_GRAPHS_SQL + """
+SELECT f.path, count(t.a) AS n_triangles FROM edge_files f LEFT JOIN ftri t USING (path) GROUP BY f.path"""
+TRIANGLES_ALL_LINES_MERGED_SQL = CLEAN_GRAPHS_SQL + """,
+me AS (SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v FROM line_edges WHERE src <> dst)
+SELECT x.u AS a, x.v AS b, y.v AS c FROM me x JOIN me y ON x.u = y.u AND x.v < y.v
+JOIN me z ON z.u = x.v AND z.v = y.v"""
+TRIANGLES_THROUGH_VERTEX_SQL = CLEAN_GRAPHS_SQL + "SELECT path, a, b, c FROM ftri WHERE '0' IN (a, b, c)"
+VERTEX_DEGREES_SQL = CLEAN_GRAPHS_SQL + "SELECT path, vertex, degree FROM fdeg"
+DEGREE_DISTRIBUTION_SQL = CLEAN_GRAPHS_SQL + """
+SELECT path, degree, count(*) AS n_vertices FROM fdeg GROUP BY path, degree"""
+VERTEX_TRIANGLE_COUNTS_SQL = CLEAN_GRAPHS_SQL + "SELECT path, vertex, n_triangles FROM fvt"
+EDGE_TRIANGLE_SUPPORT_SQL = CLEAN_GRAPHS_SQL + _SIDES_SQL + """
+SELECT e.path, e.u, e.v, count(s.u) AS support FROM fe e LEFT JOIN sides s USING (path, u, v)
+GROUP BY e.path, e.u, e.v"""
+EDGES_OUTSIDE_TRIANGLES_SQL = CLEAN_GRAPHS_SQL + _SIDES_SQL + """
+SELECT path, u, v FROM fe ANTI JOIN sides USING (path, u, v)"""
+LOCAL_CLUSTERING_SQL = CLEAN_GRAPHS_SQL + """
+SELECT path, vertex, degree, n_triangles,
+       CASE WHEN degree >= 2 THEN 2.0 * n_triangles / (degree * (degree - 1)) END AS coefficient
+FROM fvt"""
+GRAPH_TRANSITIVITY_SQL = CLEAN_GRAPHS_SQL + """
+SELECT f.path, coalesce(g.t, 0) AS n_triangles, coalesce(g.w, 0) AS n_two_paths,
+       CASE WHEN g.w > 0 THEN 3.0 * g.t / g.w END AS transitivity, g.ac AS avg_clustering
+FROM edge_files f LEFT JOIN (
+  SELECT path, sum(n_triangles) // 3 AS t, sum(degree * (degree - 1) // 2) AS w,
+         avg(CASE WHEN degree >= 2 THEN 2.0 * n_triangles / (degree * (degree - 1)) ELSE 0 END) AS ac
+  FROM fvt GROUP BY path) g USING (path)"""
+TRIANGLE_PARTICIPATION_SQL = CLEAN_GRAPHS_SQL + """
+SELECT path, count(*) AS n_vertices, count(*) FILTER (WHERE n_triangles > 0) AS n_in_triangles,
+       count(*) FILTER (WHERE n_triangles > 0) / count(*) AS ratio
+FROM fvt GROUP BY path"""
+TOP_TRIANGLE_VERTICES_SQL = CLEAN_GRAPHS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY n_triangles DESC, path, vertex) AS INTEGER) AS rank,
+       path, vertex, n_triangles
+FROM fvt ORDER BY rank LIMIT 100"""
+TOP_DEGREE_VERTICES_SQL = CLEAN_GRAPHS_SQL + """
+SELECT path, rank, vertex, degree FROM (
+  SELECT path, vertex, degree,
+         CAST(row_number() OVER (PARTITION BY path ORDER BY degree DESC, vertex) AS INTEGER) AS rank
+  FROM fdeg) WHERE rank <= 10"""
+FORWARD_WEDGE_COUNTS_SQL = CLEAN_GRAPHS_SQL + """
+SELECT f.path, coalesce(sum(h), 0) AS n_edges, coalesce(sum(h * (h - 1) // 2), 0) AS n_forward_wedges,
+       coalesce(max(h), 0) AS max_forward_degree
+FROM edge_files f LEFT JOIN (SELECT path, u, count(*) AS h FROM fe GROUP BY path, u) x USING (path)
+GROUP BY f.path"""
+FORWARD_ADJACENCY_PER_FILE_SQL = CLEAN_GRAPHS_SQL + """
+SELECT path AS graph_id, u AS vertex, list_sort(list(v)) AS neighbors FROM fe GROUP BY path, u"""
+SHARED_TRIANGLES_SQL = CLEAN_GRAPHS_SQL + """
+SELECT a, b, c, count(*) AS n_files, list_sort(list(path)) AS paths FROM ftri
+GROUP BY a, b, c HAVING count(*) >= 2"""
+TRIANGLE_COUNTS_PER_COLLECTION_SQL = CLEAN_GRAPHS_SQL + """,
+ce AS (SELECT DISTINCT f.collection, least(src, dst) AS u, greatest(src, dst) AS v
+       FROM line_edges e JOIN edge_files f USING (path) WHERE src <> dst),
+ct AS (SELECT x.collection FROM ce x JOIN ce y ON x.collection = y.collection AND x.u = y.u AND x.v < y.v
+       JOIN ce z ON z.collection = x.collection AND z.u = x.v AND z.v = y.v)
+SELECT c.collection, c.n_files, coalesce(e.n, 0) AS n_edges, coalesce(t.n, 0) AS n_triangles
+FROM (SELECT collection, count(*) AS n_files FROM edge_files GROUP BY collection) c
+LEFT JOIN (SELECT collection, count(*) AS n FROM ce GROUP BY collection) e USING (collection)
+LEFT JOIN (SELECT collection, count(*) AS n FROM ct GROUP BY collection) t USING (collection)"""
+EXPORT_CLEAN_EDGE_LISTS_SQL = CLEAN_GRAPHS_SQL + "SELECT path, u || ',' || v AS value FROM fe"
+APPROX_TRIANGLE_COUNTS_ALL_FILES_SQL = CLEAN_GRAPHS_SQL + """
+SELECT f.path, CAST(count(t.a) AS DOUBLE) AS n_triangles_est
+FROM edge_files f LEFT JOIN ftri t USING (path) GROUP BY f.path"""
