@@ -13,7 +13,7 @@ from trianglekit.operators import adjacency
 from trianglekit.operators.edges import clean_edges, symmetric_edges as symmetric
 from trianglekit.operators.parse import parse_edges
 from trianglekit.operators.triangles import triangle_tuples as layout, triangles
-from trianglekit.plans.common import output_location, prepared_lines, write_table
+from trianglekit.plans.common import CLEAN_GRAPHS_SQL, output_location, prepared_lines, write_table
 from trianglekit.sources import arguments, tables
 
 # The hot file of the corpus: a fan around the hub vertex "0".
@@ -114,3 +114,33 @@ def symmetric_edges(spark: SparkSession, data_dir: str, arg: str = ROADS_DIR) ->
 def full_adjacency(spark: SparkSession, data_dir: str, arg: str = ROADS_DIR) -> DataFrame:
     """``vertex, neighbors``: all neighbours of every vertex of ``arg``; a loop lists itself."""
     return adjacency.full_adjacency(symmetric_edges(spark, data_dir, arg))
+
+
+def argument_graph_sql(arg: str) -> str:
+    """Reference SQL (DuckDB): CTEs ``al`` (line edges of ``arg``), ``ae`` (its clean
+    edges) and ``atri`` (its triangles), after the shared clean-graph CTEs."""
+    quoted = arg.replace("'", "''")
+    return CLEAN_GRAPHS_SQL + f""",
+al AS (SELECT e.src, e.dst FROM line_edges e JOIN edge_files f USING (path)
+       WHERE f.path = '{quoted}' OR (right('{quoted}', 1) = '/' AND starts_with(f.path, '{quoted}'))),
+ae AS (SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v FROM al WHERE src <> dst),
+atri AS (SELECT x.u AS a, x.v AS b, y.v AS c FROM ae x JOIN ae y ON x.u = y.u AND x.v < y.v
+       JOIN ae z ON z.u = x.v AND z.v = y.v),
+sym AS (SELECT src, dst FROM al UNION SELECT dst, src FROM al)
+"""
+
+
+TRIANGLES_ONE_FILE_SQL = argument_graph_sql(HUB_FILE) + "SELECT a, b, c FROM atri"
+TRIANGLE_COUNT_ONE_FILE_SQL = argument_graph_sql(HUB_FILE) + "SELECT count(*) AS n_triangles FROM atri"
+TRIANGLE_TUPLES_SQL = argument_graph_sql(ROADS_DIR) + "SELECT b AS v1, c AS v2, a AS v3 FROM atri"
+FORWARD_ADJACENCY_SQL = argument_graph_sql(ROADS_DIR) + """
+SELECT u AS vertex, list_sort(list(v)) AS neighbors FROM ae GROUP BY u"""
+SORTED_FORWARD_ADJACENCY_SQL = FORWARD_ADJACENCY_SQL + " ORDER BY vertex"
+FORWARD_WEDGES_SQL = argument_graph_sql(ROADS_DIR) + """
+SELECT x.u AS a, x.v AS b, y.v AS c FROM ae x JOIN ae y ON x.u = y.u AND x.v < y.v"""
+CLOSED_WEDGES_SQL = argument_graph_sql(ROADS_DIR) + "SELECT a, b, c FROM atri"
+CLOSING_EDGES_SQL = argument_graph_sql(ROADS_DIR) + """
+SELECT b, c, list_sort(list(a)) AS apexes FROM atri GROUP BY b, c"""
+SYMMETRIC_EDGES_SQL = argument_graph_sql(ROADS_DIR) + "SELECT src, dst FROM sym"
+FULL_ADJACENCY_SQL = argument_graph_sql(ROADS_DIR) + """
+SELECT src AS vertex, list_sort(list(DISTINCT dst)) AS neighbors FROM sym GROUP BY src"""

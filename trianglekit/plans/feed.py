@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trianglekit.operators import metrics
 from trianglekit.operators.edges import clean_edges, drop_null_endpoints, drop_self_loops
 from trianglekit.operators.triangles import count_per_graph, triangles, vertex_degrees
-from trianglekit.plans.common import graph_and_triangles, output_location, write_table
+from trianglekit.plans.common import CLEAN_GRAPHS_SQL, graph_and_triangles, output_location, write_table
 from trianglekit.sources import tables
 
 BY_GRAPH = ["graph_name"]
@@ -209,3 +209,75 @@ def feed_truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return truss_numbers(edges, tri, BY_GRAPH).select(
         "graph_name", "u", "v", F.col("trussness").cast("int")
     )
+
+
+# Reference SQL (DuckDB) for the feed jobs.
+_FEED_TIMES_SQL = """,
+obs AS (SELECT graph_name, least(src, dst) AS u, greatest(src, dst) AS v, min(event_time) AS first_seen
+        FROM edge_records WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst GROUP BY 1, 2, 3),
+timed AS (SELECT t.graph_name, t.a, t.b, t.c,
+                 least(x.first_seen, y.first_seen, z.first_seen) AS opened_at,
+                 greatest(x.first_seen, y.first_seen, z.first_seen) AS closed_at
+          FROM feed_tri t
+          JOIN obs x ON x.graph_name = t.graph_name AND x.u = t.a AND x.v = t.b
+          JOIN obs y ON y.graph_name = t.graph_name AND y.u = t.a AND y.v = t.c
+          JOIN obs z ON z.graph_name = t.graph_name AND z.u = t.b AND z.v = t.c),
+fdeg2 AS (SELECT graph_name, vertex, count(*) AS degree FROM (
+            SELECT graph_name, u AS vertex FROM feed_edges UNION ALL SELECT graph_name, v FROM feed_edges)
+          GROUP BY 1, 2),
+fcorn AS (SELECT graph_name, vertex, count(*) AS n FROM (
+            SELECT graph_name, a AS vertex FROM feed_tri UNION ALL SELECT graph_name, b FROM feed_tri
+            UNION ALL SELECT graph_name, c FROM feed_tri) GROUP BY 1, 2),
+fvt2 AS (SELECT d.graph_name, d.vertex, d.degree, coalesce(c.n, 0) AS n_triangles
+         FROM fdeg2 d LEFT JOIN fcorn c USING (graph_name, vertex))
+"""
+FEED_DEDUP_REDELIVERED_SQL = CLEAN_GRAPHS_SQL + "SELECT DISTINCT * FROM edge_records"
+FEED_CLEAN_EDGES_SQL = CLEAN_GRAPHS_SQL + """
+SELECT graph_name, least(src, dst) AS u, greatest(src, dst) AS v, min(event_time) AS first_seen,
+       count(DISTINCT record_id) AS n_records
+FROM edge_records WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst GROUP BY 1, 2, 3"""
+FEED_TRIANGLES_SQL = CLEAN_GRAPHS_SQL + "SELECT graph_name, a, b, c FROM feed_tri"
+FEED_TRIANGLE_COUNTS_SQL = CLEAN_GRAPHS_SQL + """
+SELECT g.graph_name, count(t.a) AS n_triangles
+FROM (SELECT DISTINCT graph_name FROM edge_records) g LEFT JOIN feed_tri t USING (graph_name)
+GROUP BY g.graph_name"""
+FEED_TRIANGLES_MERGED_SQL = CLEAN_GRAPHS_SQL + """,
+fm AS (SELECT DISTINCT u, v FROM feed_edges)
+SELECT x.u AS a, x.v AS b, y.v AS c FROM fm x JOIN fm y ON x.u = y.u AND x.v < y.v
+JOIN fm z ON z.u = x.v AND z.v = y.v"""
+FEED_TRIANGLES_AS_OF_SQL = CLEAN_GRAPHS_SQL + """,
+fa AS (SELECT DISTINCT graph_name, least(src, dst) AS u, greatest(src, dst) AS v FROM edge_records
+       WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst
+         AND event_time < TIMESTAMPTZ '2026-07-01 00:00:00+00')
+SELECT x.graph_name, x.u AS a, x.v AS b, y.v AS c FROM fa x
+JOIN fa y ON x.graph_name = y.graph_name AND x.u = y.u AND x.v < y.v
+JOIN fa z ON z.graph_name = x.graph_name AND z.u = x.v AND z.v = y.v"""
+FEED_VERTEX_TRIANGLE_COUNTS_SQL = CLEAN_GRAPHS_SQL + _FEED_TIMES_SQL + """
+SELECT graph_name, vertex, degree, n_triangles FROM fvt2"""
+FEED_TRIANGLE_CLOSING_TIMES_SQL = CLEAN_GRAPHS_SQL + _FEED_TIMES_SQL + """
+SELECT graph_name, a, b, c, opened_at, closed_at FROM timed"""
+FEED_DAILY_TRIANGLE_TOTALS_SQL = CLEAN_GRAPHS_SQL + _FEED_TIMES_SQL + """,
+span AS (SELECT graph_name, CAST(timezone('UTC', min(event_time)) AS DATE) AS d0,
+                CAST(timezone('UTC', max(event_time)) AS DATE) AS d1
+         FROM edge_records WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY graph_name),
+days AS (SELECT graph_name, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT d.graph_name, d.day,
+       (SELECT count(*) FROM timed t WHERE t.graph_name = d.graph_name
+          AND CAST(timezone('UTC', t.closed_at) AS DATE) <= d.day) AS n_triangles
+FROM days d"""
+FEED_GRAPH_SUMMARY_SQL = CLEAN_GRAPHS_SQL + _FEED_TIMES_SQL + """,
+dr AS (SELECT DISTINCT * FROM edge_records)
+SELECT g.graph_name, g.n_rows, r.n_records, g.n_rows - r.n_records AS n_redelivered,
+       r.n_null, r.n_loops, coalesce(e.n, 0) AS n_clean_edges, coalesce(v.n, 0) AS n_vertices,
+       coalesce(t.n, 0) AS n_triangles
+FROM (SELECT graph_name, count(*) AS n_rows FROM edge_records GROUP BY 1) g
+JOIN (SELECT graph_name, count(*) AS n_records,
+             count(*) FILTER (WHERE src IS NULL OR dst IS NULL) AS n_null,
+             count(*) FILTER (WHERE src IS NOT NULL AND dst IS NOT NULL AND src = dst) AS n_loops
+      FROM dr GROUP BY 1) r USING (graph_name)
+LEFT JOIN (SELECT graph_name, count(*) AS n FROM feed_edges GROUP BY 1) e USING (graph_name)
+LEFT JOIN (SELECT graph_name, count(*) AS n FROM fdeg2 GROUP BY 1) v USING (graph_name)
+LEFT JOIN (SELECT graph_name, count(*) AS n FROM feed_tri GROUP BY 1) t USING (graph_name)"""
+APPROX_FEED_TRANSITIVITY_SQL = CLEAN_GRAPHS_SQL + _FEED_TIMES_SQL + """
+SELECT graph_name, 3.0 * (sum(n_triangles) // 3) / sum(degree * (degree - 1) // 2) AS transitivity_est
+FROM fvt2 GROUP BY graph_name HAVING sum(degree * (degree - 1) // 2) > 0"""

@@ -9,7 +9,7 @@ from trianglekit.functions.text import label_look, strip_line
 from trianglekit.operators.parse import malformed_lines as quarantine
 from trianglekit.operators.parse import parse_edges
 from trianglekit.operators.triangles import vertex_degrees
-from trianglekit.plans.common import output_location, prepared_lines, write_table
+from trianglekit.plans.common import CLEAN_GRAPHS_SQL, output_location, prepared_lines, write_table
 from trianglekit.sources import arguments, tables
 
 
@@ -106,3 +106,35 @@ def label_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_list("label")).alias("labels"), F.count(F.lit(1)).alias("n_labels")
     )
     return grouped.where(F.col("n_labels") >= 2).select("path", "labels", "n_labels")
+
+
+# Reference SQL (DuckDB) for the validation jobs.
+MALFORMED_LINES_SQL = CLEAN_GRAPHS_SQL + """
+SELECT line_id, path, line_no, raw_value AS value, CASE WHEN s = '' THEN 'blank' ELSE 'no_comma' END AS reason
+FROM stripped WHERE NOT contains(s, ',')"""
+PARSE_EDGE_LINES_SQL = CLEAN_GRAPHS_SQL + "SELECT line_id, path, src, dst FROM line_edges"
+MISSING_ARGUMENTS_SQL = CLEAN_GRAPHS_SQL + """
+SELECT arg_id, run_id, mode, arg_pos, arg FROM run_args r WHERE NOT EXISTS (
+  SELECT 1 FROM edge_files f WHERE f.path = r.arg OR (right(r.arg, 1) = '/' AND starts_with(f.path, r.arg)))"""
+REPEATED_ARGUMENTS_SQL = CLEAN_GRAPHS_SQL + """
+SELECT run_id, arg, count(*) AS n_times, min(arg_pos) AS first_pos FROM run_args
+GROUP BY run_id, arg HAVING count(*) >= 2"""
+FILE_QUALITY_REPORT_SQL = CLEAN_GRAPHS_SQL + """,
+pl AS (SELECT path, line_no, raw_value, s, contains(s, ',') AS well,
+              string_split(s, ',')[1] AS src, string_split(s, ',')[2] AS dst FROM stripped),
+rep AS (SELECT path, count(*) AS n FROM (
+          SELECT path, row_number() OVER (PARTITION BY path, least(src, dst), greatest(src, dst) ORDER BY line_no) AS k
+          FROM pl WHERE well AND src <> dst) WHERE k > 1 GROUP BY path),
+st AS (SELECT path, count(*) AS n_lines, count(*) FILTER (WHERE s = '') AS n_blank,
+              count(*) FILTER (WHERE NOT well) AS n_malformed,
+              count(*) FILTER (WHERE well AND s <> raw_value) AS n_padded,
+              count(*) FILTER (WHERE well AND len(string_split(s, ',')) > 2) AS n_extra_fields,
+              count(*) FILTER (WHERE well AND src = dst) AS n_self_loops
+       FROM pl GROUP BY path)
+SELECT f.path, coalesce(st.n_lines, 0) AS n_lines, coalesce(st.n_blank, 0) AS n_blank,
+       coalesce(st.n_malformed, 0) AS n_malformed, coalesce(st.n_padded, 0) AS n_padded,
+       coalesce(st.n_extra_fields, 0) AS n_extra_fields, coalesce(st.n_self_loops, 0) AS n_self_loops,
+       coalesce(rep.n, 0) AS n_repeats,
+       (SELECT count(*) FROM fe WHERE fe.path = f.path) AS n_clean_edges,
+       (SELECT count(*) FROM fdeg WHERE fdeg.path = f.path) AS n_vertices
+FROM edge_files f LEFT JOIN st USING (path) LEFT JOIN rep USING (path)"""
