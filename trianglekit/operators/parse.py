@@ -40,23 +40,24 @@ def parse_edges(lines: DataFrame, on_malformed: str = "error") -> DataFrame:
     check lives inside ``src`` itself, so column pruning cannot remove it.
 
     Commas are never stripped, so a line is well formed exactly when its raw
-    value contains a comma.  The parsed pair is produced by a one-row ``inline``
-    so that stripping and splitting run once per line, however many later
-    filters and projections read ``src`` and ``dst``.
+    value contains a comma.  The split line is produced by a one-row ``inline``
+    (a generator, which the optimizer does not inline into later expressions),
+    so stripping and splitting run once per line however many later filters
+    and projections read ``src`` and ``dst``.
     """
     if on_malformed not in ON_MALFORMED:
         raise ValueError(f"on_malformed must be one of {ON_MALFORMED}, not {on_malformed!r}")
     well_formed = F.col("value").contains(",")
-    parts = _parts()
+    keep = [c for c in lines.columns if c != "value"]
     if on_malformed == "drop":
         lines = lines.where(well_formed)
-        src = F.get(parts, 0)
+    split = lines.select(*keep, "value", F.inline(F.array(F.struct(_parts().alias("_parts")))))
+    if on_malformed == "drop":
+        src = F.get("_parts", 0)
     else:
         message = F.concat(F.lit("malformed edge-list line (no comma) at "), _location(lines))
-        src = F.when(well_formed, F.get(parts, 0)).otherwise(F.raise_error(message))
-    pair = F.array(F.struct(src.alias("src"), F.get(parts, 1).alias("dst")))
-    keep = [c for c in lines.columns if c != "value"]
-    return lines.select(*keep, F.inline(pair))
+        src = F.when(well_formed, F.get("_parts", 0)).otherwise(F.raise_error(message))
+    return split.select(*keep, src.alias("src"), F.get("_parts", 1).alias("dst"))
 
 
 def malformed_reason(value: Column | str = "value") -> Column:
