@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trianglekit.operators import metrics
 from trianglekit.operators.adjacency import forward_adjacency, forward_wedge_counts
+from trianglekit.operators.neighbors import common_neighbor_pairs as neighbor_pairs
 from trianglekit.operators.ranking import top_k_per_group
 from trianglekit.operators.triangles import count_per_graph, triangles, vertex_degrees
 from trianglekit.plans.common import (
@@ -153,6 +154,15 @@ def forward_adjacency_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return adj.select(F.col("path").alias("graph_id"), "vertex", "neighbors")
 
 
+def common_neighbor_pairs(spark: SparkSession, data_dir: str, min_common: int = 2) -> DataFrame:
+    """``path, x, y, n_common``: unconnected pairs of every file graph sharing ``min_common`` neighbours.
+
+    These are the open wedges most likely to be closed by a missing edge.
+    """
+    pairs = neighbor_pairs(file_graphs(spark, data_dir), BY_PATH, min_common=min_common)
+    return pairs.select("path", "x", "y", "n_common")
+
+
 def shared_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``a, b, c, n_files, paths``: triangles found in the own graphs of two or more files."""
     tri = triangles(file_graphs(spark, data_dir), BY_PATH)
@@ -334,3 +344,9 @@ EXPORT_CLEAN_EDGE_LISTS_SQL = CLEAN_GRAPHS_SQL + "SELECT path, u || ',' || v AS
 APPROX_TRIANGLE_COUNTS_ALL_FILES_SQL = CLEAN_GRAPHS_SQL + """
 SELECT f.path, CAST(count(t.a) AS DOUBLE) AS n_triangles_est
 FROM edge_files f LEFT JOIN ftri t USING (path) GROUP BY f.path"""
+COMMON_NEIGHBOR_PAIRS_SQL = CLEAN_GRAPHS_SQL + """,
+nb AS (SELECT path, u AS w, v AS n FROM fe UNION ALL SELECT path, v, u FROM fe)
+SELECT p.path, p.n AS x, q.n AS y, count(*) AS n_common
+FROM nb p JOIN nb q ON p.path = q.path AND p.w = q.w AND p.n < q.n
+WHERE NOT EXISTS (SELECT 1 FROM fe WHERE fe.path = p.path AND fe.u = p.n AND fe.v = q.n)
+GROUP BY p.path, p.n, q.n HAVING count(*) >= 2"""

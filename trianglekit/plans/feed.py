@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trianglekit.operators import metrics
+from trianglekit.operators.neighbors import all_common_neighbors
+from trianglekit.operators.ranking import top_k_per_group
 from trianglekit.operators.edges import clean_edges, drop_null_endpoints, drop_self_loops
 from trianglekit.operators.triangles import count_per_graph, triangles, vertex_degrees
 from trianglekit.plans.common import CLEAN_GRAPHS_SQL, graph_and_triangles, output_location, write_table
@@ -212,6 +214,20 @@ def feed_truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the feed jobs.
+def link_suggestions(edges: DataFrame, by: list[str], k: int = 10) -> DataFrame:
+    """``*by, x, rank, y, n_common``: for every vertex the ``k`` unconnected vertices
+    sharing the most neighbours with it, ties broken by label."""
+    pairs = all_common_neighbors(edges, by)
+    both = pairs.unionByName(pairs.select(*by, F.col("y").alias("x"), F.col("x").alias("y"), "n_common"))
+    ranked = top_k_per_group(both, [*by, "x"], [F.desc("n_common"), F.col("y")], k, salt_key=["y"])
+    return ranked.select(*by, "x", F.col("rank").cast("int"), "y", "n_common")
+
+
+def feed_link_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``graph_name, x, rank, y, n_common``: up to ``k`` suggested links per feed vertex."""
+    return link_suggestions(feed_edges(records(spark, data_dir)), BY_GRAPH, k)
+
+
 _FEED_TIMES_SQL = """,
 obs AS (SELECT graph_name, least(src, dst) AS u, greatest(src, dst) AS v, min(event_time) AS first_seen
         FROM edge_records WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst GROUP BY 1, 2, 3),
@@ -281,3 +297,14 @@ LEFT JOIN (SELECT graph_name, count(*) AS n FROM feed_tri GROUP BY 1) t USING (g
 APPROX_FEED_TRANSITIVITY_SQL = CLEAN_GRAPHS_SQL + _FEED_TIMES_SQL + """
 SELECT graph_name, 3.0 * (sum(n_triangles) // 3) / sum(degree * (degree - 1) // 2) AS transitivity_est
 FROM fvt2 GROUP BY graph_name HAVING sum(degree * (degree - 1) // 2) > 0"""
+FEED_LINK_SUGGESTIONS_SQL = CLEAN_GRAPHS_SQL + """,
+nb AS (SELECT graph_name AS g, u AS w, v AS n FROM feed_edges UNION ALL SELECT graph_name, v, u FROM feed_edges),
+cn AS (
+  SELECT p.g, p.n AS x, q.n AS y, count(*) AS n_common
+  FROM nb p JOIN nb q ON p.g = q.g AND p.w = q.w AND p.n <> q.n
+  WHERE NOT EXISTS (SELECT 1 FROM feed_edges e WHERE e.graph_name = p.g
+                    AND e.u = least(p.n, q.n) AND e.v = greatest(p.n, q.n))
+  GROUP BY p.g, p.n, q.n)
+SELECT g AS graph_name, x, rank, y, n_common FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY g, x ORDER BY n_common DESC, y) AS INTEGER) AS rank FROM cn)
+WHERE rank <= 10"""
