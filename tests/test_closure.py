@@ -62,4 +62,5 @@ def test_wedge_features_are_exact(spark):
     assert bc.n_common == 2 and bc.degree_x == 2 and bc.degree_y == 2
     assert abs(bc.jaccard - 1.0) < 1e-12
     import math
-    assert abs(bc.adamic_adar - 2 / math.log(3)) < 1e-12
+    # Common neighbours A (degree 4) and D (degree 3).
+    assert abs(bc.adamic_adar - (1 / math.log(4) + 1 / math.log(3))) < 1e-12
