@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trianglekit.operators.edges import clean_edges
 from trianglekit.operators.parse import parse_edges
@@ -36,8 +37,18 @@ def output_location(spark: SparkSession, job: str) -> str:
     return scratch_location(spark, job)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the written table."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                spread: int = 8) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the written table.
+
+    A partitioned table is first clustered on its partition columns plus a hash
+    of the row into ``spread`` buckets: each output folder then gets at most
+    ``spread`` files instead of one per task, while a folder holding a large
+    share of the rows is still written by ``spread`` tasks.
+    """
+    if partition_by:
+        bucket = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
+        df = df.repartition(*[F.col(c) for c in partition_by], bucket)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
