@@ -14,7 +14,7 @@ from trianglekit.operators import metrics
 from trianglekit.operators.adjacency import forward_adjacency, forward_wedge_counts
 from trianglekit.operators.neighbors import common_neighbor_pairs as neighbor_pairs
 from trianglekit.operators.ranking import top_k_per_group
-from trianglekit.operators.triangles import count_per_graph, triangles, vertex_degrees
+from trianglekit.operators.triangles import count_per_graph, materialize, triangles, vertex_degrees
 from trianglekit.plans.common import (
     CLEAN_GRAPHS_SQL,
     file_graphs,
@@ -159,7 +159,10 @@ def common_neighbor_pairs(spark: SparkSession, data_dir: str, min_common: int =
 
     These are the open wedges most likely to be closed by a missing edge.
     """
-    pairs = neighbor_pairs(file_graphs(spark, data_dir), BY_PATH, min_common=min_common)
+    # The clean edges feed the degrees, both sides of the two-path join and the
+    # final anti-join, so they are computed once.
+    edges = materialize(file_graphs(spark, data_dir))
+    pairs = neighbor_pairs(edges, BY_PATH, min_common=min_common)
     return pairs.select("path", "x", "y", "n_common")
 
 

@@ -17,7 +17,7 @@ from trianglekit.operators import metrics
 from trianglekit.operators.neighbors import all_common_neighbors
 from trianglekit.operators.ranking import top_k_per_group
 from trianglekit.operators.edges import clean_edges, drop_null_endpoints, drop_self_loops
-from trianglekit.operators.triangles import count_per_graph, triangles, vertex_degrees
+from trianglekit.operators.triangles import count_per_graph, materialize, triangles, vertex_degrees
 from trianglekit.plans.common import CLEAN_GRAPHS_SQL, graph_and_triangles, output_location, write_table
 from trianglekit.sources import tables
 
@@ -225,7 +225,7 @@ def link_suggestions(edges: DataFrame, by: list[str], k: int = 10) -> DataFrame:
 
 def feed_link_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """``graph_name, x, rank, y, n_common``: up to ``k`` suggested links per feed vertex."""
-    return link_suggestions(feed_edges(records(spark, data_dir)), BY_GRAPH, k)
+    return link_suggestions(materialize(feed_edges(records(spark, data_dir))), BY_GRAPH, k)
 
 
 _FEED_TIMES_SQL = """,
