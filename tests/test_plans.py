@@ -28,3 +28,22 @@ def test_parsing_runs_the_strip_once_per_line(spark):
 
     plan = _plan(clean_edges(parse_edges(raw, "drop")))
     assert plan.count("regexp_replace") <= 1
+
+
+def test_as_of_filter_reaches_the_feed_scan(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from trianglekit.plans.feed import DEFAULT_AS_OF, feed_edges, records
+
+    feed = records(spark, f"{data_root}/sf0.001").where(F.col("event_time") < F.lit(DEFAULT_AS_OF))
+    plan = _plan(feed_edges(feed))
+    assert "PushedFilters: [IsNotNull(event_time), LessThan(event_time," in plan
+    assert "ReadSchema: struct<graph_name:string,src:string,dst:string,event_time:timestamp>" in plan
+
+
+def test_common_neighbor_pairs_plan_has_no_cartesian(spark, data_root):
+    from trianglekit.operators.neighbors import common_neighbor_pairs
+
+    plan = _plan(common_neighbor_pairs(common.file_graphs(spark, f"{data_root}/sf0.001"), ["path"]))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan
