@@ -11,6 +11,7 @@ from trianglekit.operators.parse import parse_edges
 from trianglekit.operators.triangles import vertex_degrees
 from trianglekit.plans.common import CLEAN_GRAPHS_SQL, output_location, prepared_lines, write_table
 from trianglekit.sources import arguments, tables
+from trianglekit.sources.lines import remove_first_line_bom
 
 
 def malformed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,9 +54,9 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     on an earlier line of the file: every occurrence after the first of each
     ``(path, pair)``, which is a count minus one per group, so no per-file sort.
     """
-    raw = tables.edge_lines(spark, data_dir).select("line_id", "path", "line_no", F.col("value").alias("_raw"))
-    prepared = prepared_lines(spark, data_dir).select("line_id", "value")
-    lines = raw.join(prepared, "line_id")
+    # The raw value rides along through the byte-order-mark step, so no join
+    # of the line table with itself is needed to compare before and after.
+    lines = remove_first_line_bom(tables.edge_lines(spark, data_dir).withColumn("_raw", F.col("value")))
     stripped = strip_line(F.col("value"))
     well = F.col("value").contains(",")
     parts = F.split(stripped, ",", -1)
@@ -69,25 +70,37 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(well, F.get(parts, 1)).alias("dst"),
     )
     loop = F.col("src") == F.col("dst")
-    counts = per_line.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.col("blank"), 1)).alias("n_blank"),
-        F.count(F.when(F.col("malformed"), 1)).alias("n_malformed"),
-        F.count(F.when(F.col("padded"), 1)).alias("n_padded"),
-        F.count(F.when(F.col("extra"), 1)).alias("n_extra_fields"),
-        F.count(F.when(loop, 1)).alias("n_self_loops"),
+    is_edge = F.col("src").isNotNull() & ~loop
+    # One grouping by (path, edge) does all the work: non-edge lines fall in a
+    # null-edge group per path, and partial aggregation folds repeats map-side.
+    groups = per_line.groupBy(
+        "path",
+        F.when(is_edge, F.least("src", "dst")).alias("u"),
+        F.when(is_edge, F.greatest("src", "dst")).alias("v"),
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("blank"), 1)).alias("_blank"),
+        F.count(F.when(F.col("malformed"), 1)).alias("_malformed"),
+        F.count(F.when(F.col("padded"), 1)).alias("_padded"),
+        F.count(F.when(F.col("extra"), 1)).alias("_extra"),
+        F.count(F.when(loop, 1)).alias("_loops"),
     )
-    pairs = per_line.where(F.col("src").isNotNull() & ~loop).groupBy(
-        "path", F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    graph = pairs.groupBy("path").agg(
-        F.sum(F.col("_n") - 1).alias("n_repeats"), F.count(F.lit(1)).alias("n_clean_edges")
+    edge_group = F.col("u").isNotNull()
+    counts = groups.groupBy("path").agg(
+        F.sum("_n").alias("n_lines"),
+        F.sum("_blank").alias("n_blank"),
+        F.sum("_malformed").alias("n_malformed"),
+        F.sum("_padded").alias("n_padded"),
+        F.sum("_extra").alias("n_extra_fields"),
+        F.sum("_loops").alias("n_self_loops"),
+        F.sum(F.when(edge_group, F.col("_n") - 1)).alias("n_repeats"),
+        F.count(F.when(edge_group, 1)).alias("n_clean_edges"),
     )
-    n_vertices = vertex_degrees(pairs.select("path", "u", "v"), ["path"]).groupBy("path").agg(
+    n_vertices = vertex_degrees(groups.where(edge_group).select("path", "u", "v"), ["path"]).groupBy("path").agg(
         F.count(F.lit(1)).alias("n_vertices")
     )
     listed = tables.edge_files(spark, data_dir).select("path")
-    out = listed.join(counts, "path", "left").join(graph, "path", "left").join(n_vertices, "path", "left")
+    out = listed.join(counts, "path", "left").join(n_vertices, "path", "left")
     cols = ["n_lines", "n_blank", "n_malformed", "n_padded", "n_extra_fields", "n_self_loops",
             "n_repeats", "n_clean_edges", "n_vertices"]
     return out.select("path", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
