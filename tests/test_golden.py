@@ -76,7 +76,7 @@ def test_counts_per_graph_include_zeros(spark):
     assert got == {"g0": 1, "g1": 4, "g3": 0, "g5": 0, "empty": 0}
 
 
-def test_original_layout_puts_the_apex_last(spark):
+def test_classic_layout_puts_the_apex_last(spark):
     tri = triangles(clean_edges(_raw(spark, ["g6"]).select("src", "dst")))
     got = {tuple(r) for r in triangle_tuples(tri).collect()}
     assert got == {("B", "D", "A"), ("C", "D", "A")}

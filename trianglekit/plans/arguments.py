@@ -76,7 +76,7 @@ def triangle_count_one_file(spark: SparkSession, data_dir: str, arg: str = HUB_F
 
 
 def triangle_tuples(spark: SparkSession, data_dir: str, arg: str = ROADS_DIR) -> DataFrame:
-    """``v1, v2, v3``: the triangles of ``arg`` as the original job prints them (b, c, a)."""
+    """``v1, v2, v3``: the triangles of ``arg`` in the classic layout (b, c, a): closing edge first, apex last."""
     return layout(triangles(graph_of(spark, data_dir, [arg])))
 
 
