@@ -51,9 +51,10 @@ def byte_letters() -> list[str]:
 class WordBpe:
     """Encoder and decoder for a ``tokenizers`` file whose BPE vocabulary marks the ends of words."""
 
-    def __init__(self, vocabulary_json: str):
+    def __init__(self, vocabulary_json: str, max_merges: int | None = None):
+        """Of the merges only the first ``max_merges`` are used, if given."""
         spec = json.loads(vocabulary_json)
-        ids, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        ids, merges = spec["model"]["vocab"], spec["model"]["merges"][:max_merges]
         end = spec["model"]["end_of_word_suffix"] or ""
         self.inner = np.array([ids[letter] for letter in byte_letters()])
         self.last = np.array([ids[letter + end] for letter in byte_letters()])
@@ -134,10 +135,8 @@ class WordBpe:
                     heapq.heappush(heap, (r, a))
         return np.array([p for p in parts if p != gone])
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Adds the ids of lower-case strings without white space to those known."""
-        split = [[chunk] if chunk.isalpha() else self.pieces.findall(chunk) for chunk in chunks]
-        words = [piece.encode("utf-8") for pieces in split for piece in pieces]
+    def merge_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 words one after the other, and how many each word has."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         long = np.flatnonzero(lengths > LONG_WORD)
         short = [word if len(word) <= LONG_WORD else b" " for word in words]
@@ -151,6 +150,12 @@ class WordBpe:
             for i in long:
                 cut[i] = self._merge_long(words[i])
             parts, sizes = np.concatenate(cut), np.array([len(c) for c in cut])
+        return parts, sizes
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Adds the ids of lower-case strings without white space to those known."""
+        split = [[chunk] if chunk.isalpha() else self.pieces.findall(chunk) for chunk in chunks]
+        parts, sizes = self.merge_words([piece.encode("utf-8") for pieces in split for piece in pieces])
         ends = np.cumsum(sizes)[np.cumsum([len(pieces) for pieces in split]) - 1]
         raw, at = parts.astype(np.int32).tobytes(), 0
         for chunk, end in zip(chunks, (4 * ends).tolist()):
