@@ -112,26 +112,27 @@ def mix_sources(
         F.when(F.col("tokens") > 0, F.pmod(F.col("budget"), F.col("tokens").cast("double"))).otherwise(0.0).alias("rest"),
     ).checkpoint()
 
+    near = F.broadcast if budgets.count() <= BROADCAST_LEAVES else lambda frame: frame
+
     def order(epoch: Column) -> Column:
         return F.xxhash64(F.lit(seed), epoch, F.col("key"))
 
     # The epoch that is cut short: its tokens by ranges of the order, then the order within one range.
-    cut = sizes.join(budgets, [*LEVELS]).withColumn("order", order(F.col("whole")))
+    cut = sizes.join(near(budgets), [*LEVELS]).withColumn("order", order(F.col("whole")))
     cut = cut.withColumn("range", F.shiftright("order", 64 - (RANGES - 1).bit_length()))
     ranges = cut.groupBy(*LEVELS, "range").agg(F.sum("tokens").alias("n"), F.first("rest").alias("rest"))
     running = F.sum("n").over(Window.partitionBy(*LEVELS).orderBy("range"))
     border = ranges.withColumn("through", running).where(F.col("through") > F.col("rest")).groupBy(*LEVELS).agg(
         F.min(F.struct("range", (F.col("through") - F.col("n")).alias("before"))).alias("b")
     ).select(*LEVELS, "b.*")
-    at_border = cut.join(border, [*LEVELS, "range"]).withColumn(
-        "through", F.col("before") + F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("order"))
+    at_border = cut.join(near(border), [*LEVELS, "range"]).withColumn(
+        "through", F.col("before") + F.sum("tokens").over(Window.partitionBy(*LEVELS, "range").orderBy("order"))
     )
     last = at_border.where(F.col("through") <= F.col("rest")).groupBy(*LEVELS).agg(F.max("order").alias("last"))
     start = F.shiftleft(F.col("range").cast("long"), 64 - (RANGES - 1).bit_length())
     limits = budgets.join(border, [*LEVELS], "left").join(last, [*LEVELS], "left").select(
         *LEVELS, "budget", "whole", "rest", start.alias("start"), "last"
     )
-    near = F.broadcast if budgets.count() <= BROADCAST_LEAVES else lambda frame: frame
     taken = named.join(near(limits), [*LEVELS]).withColumn("order", order(F.col("whole")))
     in_rest = (F.col("rest") > 0) & (
         F.coalesce(F.col("order") < F.col("start"), F.lit(True)) | F.coalesce(F.col("order") <= F.col("last"), F.lit(False))
