@@ -26,9 +26,7 @@ def _location(lines: DataFrame) -> Column:
         where.append(F.coalesce(F.col("path"), F.lit("?")))
     if "line_no" in cols:
         where.append(F.coalesce(F.col("line_no").cast("string"), F.lit("?")))
-    if not where:
-        return F.col("value")
-    return F.concat_ws(":", *where)
+    return F.concat_ws(": ", F.concat_ws(":", *where), F.col("value")) if where else F.col("value")
 
 
 def parse_edges(lines: DataFrame, on_malformed: str = "error") -> DataFrame:
@@ -36,7 +34,7 @@ def parse_edges(lines: DataFrame, on_malformed: str = "error") -> DataFrame:
 
     All other columns of ``lines`` are kept and ``value`` is dropped.  With
     ``on_malformed="error"`` the first malformed line met fails the job, naming
-    its path and line number; with ``"drop"`` malformed lines are skipped.  The
+    its path and line number and quoting it; with ``"drop"`` malformed lines are skipped.  The
     check lives inside ``src`` itself, so column pruning cannot remove it.
 
     Commas are never stripped, so a line is well formed exactly when its raw

@@ -53,18 +53,14 @@ def orient_by_degree(edges: DataFrame, by: Sequence[str] = (),
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+    """Compute ``df`` once and keep it in the shared folder named by ``spark.checkpoint.dir``.
 
-    Used where a plan reads one intermediate several times: the intermediate is
-    computed once, in one job, and the lineage is cut there, so a lost executor
-    never recomputes the steps before it.  The folder is the one named by
-    ``spark.checkpoint.dir``.
+    Used where a plan reads one intermediate several times.  The lineage is cut
+    there, so a lost executor never recomputes the steps before it.  Spark deletes
+    the files once nothing refers to them any more, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
-    from trianglekit.sources.storage import scratch_location
-
-    location = scratch_location(df.sparkSession, "intermediate")
-    df.write.mode("errorifexists").parquet(location)
-    return df.sparkSession.read.parquet(location)
+    return df.checkpoint()
 
 
 def _sorted_triple(x: str, y: str, z: str) -> list:

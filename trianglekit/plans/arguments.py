@@ -14,6 +14,7 @@ from trianglekit.operators.edges import clean_edges, symmetric_edges as symmetri
 from trianglekit.operators.parse import parse_edges
 from trianglekit.operators.triangles import triangle_tuples as layout, triangles
 from trianglekit.plans.common import CLEAN_GRAPHS_SQL, output_location, prepared_lines, write_table
+from trianglekit.sources.storage import scratch_location
 from trianglekit.sources import arguments, tables
 
 # The hot file of the corpus: a fan around the hub vertex "0".
@@ -30,9 +31,10 @@ def args_frame(spark: SparkSession, args: list[str]) -> DataFrame:
 def check_arguments(spark: SparkSession, data_dir: str, args: DataFrame) -> None:
     """Fail when an argument names no listed file or directory."""
     missing = arguments.missing(args.select("arg").distinct(), tables.edge_files(spark, data_dir))
-    names = [r["arg"] for r in missing.limit(20).collect()]
-    if names:
-        raise ValueError(f"arguments name no listed file or directory: {names}")
+    if not missing.isEmpty():
+        table = scratch_location(spark, "missing_arguments")
+        missing.write.parquet(table)
+        raise ValueError(f"some arguments name no listed file or directory; they are listed in {table}")
 
 
 def lines_of_arguments(spark: SparkSession, data_dir: str, args: DataFrame) -> DataFrame:

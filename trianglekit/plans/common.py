@@ -37,23 +37,23 @@ def output_location(spark: SparkSession, job: str) -> str:
     return scratch_location(spark, job)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                spread: int = 8) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table.
 
-    A partitioned table is first clustered on its partition columns plus a hash
-    of the row into ``spread`` buckets: each output folder then gets at most
-    ``spread`` files instead of one per task, while a folder holding a large
-    share of the rows is still written by ``spread`` tasks.
+    Folders of a partitioned table are named by copies of its partition columns, so
+    the columns themselves keep their exact values and types, empty strings and
+    numeric names included.  Rows are gathered by folder first, and a folder with
+    many rows is written by as many tasks as its size asks for.
     """
+    written = df
     if partition_by:
-        bucket = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
-        df = df.repartition(*[F.col(c) for c in partition_by], bucket)
-    writer = df.write.mode("overwrite")
+        folders = [f"folder_{c}" for c in partition_by]
+        written = df.withColumns({f: F.col(c) for f, c in zip(folders, partition_by)}).hint("rebalance", *folders)
+    writer = written.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*folders)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def graph_and_triangles(edges: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:

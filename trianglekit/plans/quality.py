@@ -19,10 +19,8 @@ def malformed_lines(spark: SparkSession, data_dir: str, output: str | None = Non
 
     ``value`` is the line exactly as stored; ``reason`` is ``blank`` or ``no_comma``.
     """
-    raw = tables.edge_lines(spark, data_dir)
-    prepared = prepared_lines(spark, data_dir)
-    bad = quarantine(prepared).select("line_id", "reason")
-    table = raw.join(bad, "line_id").select("line_id", "path", "line_no", "value", "reason")
+    lines = remove_first_line_bom(tables.edge_lines(spark, data_dir).withColumn("_raw", F.col("value")))
+    table = quarantine(lines).select("line_id", "path", "line_no", F.col("_raw").alias("value"), "reason")
     return write_table(table, output or output_location(spark, "malformed_lines"))
 
 

@@ -32,11 +32,15 @@ def merge_file_edges(current: DataFrame | None, loaded: DataFrame, listing: Data
 
 
 def load_file_edges(spark: SparkSession, data_dir: str, paths: DataFrame) -> DataFrame:
-    """``path, u, v, modified_at``: the clean edges of the listed files in ``paths``."""
+    """``path, u, v, modified_at``: the clean edges of the listed files in ``paths``.
+
+    A file without clean edges has one row with null ``u`` and ``v``, which replaces
+    the edges of its earlier versions.
+    """
     files = tables.edge_files(spark, data_dir).join(paths.select("path"), "path", "left_semi")
     lines = prepared_lines(spark, data_dir).join(files.select("path"), "path", "left_semi")
     edges = clean_edges(parse_edges(lines.select("path", "line_no", "value"), "drop"), ["path"])
-    return edges.join(files.select("path", "modified_at"), "path")
+    return files.select("path", "modified_at").join(edges, "path", "left").select(*EDGE_COLUMNS)
 
 
 def upsert_file_edges(spark: SparkSession, data_dir: str, table: SnapshotTable, paths: DataFrame,
@@ -63,7 +67,7 @@ def clean_edges_per_file_upsert(spark: SparkSession, data_dir: str, location: st
     snapshot = None
     for version, group in enumerate(order):
         snapshot = upsert_file_edges(spark, data_dir, table, listing.where(F.col("_load") == group), version)
-    return snapshot.select(*EDGE_COLUMNS)
+    return snapshot.where(F.col("u").isNotNull()).select(*EDGE_COLUMNS)
 
 
 # Reference SQL (DuckDB): every listed file's clean edges with its modification time.

@@ -10,6 +10,8 @@ the highest committed version; nothing is listed through the file system.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +40,10 @@ class SnapshotTable:
         return commits.agg(F.max("version")).first()[0]
 
     def read(self, version: int) -> DataFrame:
-        """The snapshot of one committed version."""
-        return self.spark.read.parquet(f"{self.location}/v={version}")
+        """The snapshot of one committed version, as its latest attempt wrote it."""
+        attempts = self._commits().where(F.col("version") == version)
+        folder = attempts.agg(F.max(F.struct("committed_at", "folder"))["folder"]).first()[0]
+        return self.spark.read.parquet(f"{self.location}/{folder}")
 
     def current(self, before: int | None = None) -> DataFrame | None:
         """The latest committed snapshot (below ``before`` if given), or None."""
@@ -47,8 +51,15 @@ class SnapshotTable:
         return None if version is None else self.read(version)
 
     def commit(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version`` and then record the commit; returns the snapshot."""
-        df.write.mode("overwrite").parquet(f"{self.location}/v={version}")
-        marker = self.spark.range(1).select(F.lit(version).cast("long").alias("version"))
+        """Write ``df`` to a folder of its own and then record it as ``version``; returns the snapshot.
+
+        A version that is written again after a stop never touches files that readers may have open.
+        """
+        folder = f"attempt-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.location}/{folder}")
+        marker = self.spark.range(1).select(
+            F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"),
+            F.current_timestamp().alias("committed_at"),
+        )
         marker.write.mode("append").parquet(f"{self.location}/_commits")
         return self.read(version)

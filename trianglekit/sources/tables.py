@@ -26,23 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it arrives in fewer splits than cores.
-
-    A table stored as one small file (or one row group) is read by one task, and
-    everything before the first shuffle (stripping, parsing, partial aggregation)
-    would run on one core.  Large inputs already arrive in many splits and pass
-    through unchanged, so this costs nothing at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, path, line_no, value``: one row per line of an edge-list file."""
-    return spread(read_table(spark, data_dir, EDGE_LINES))
+    return read_table(spark, data_dir, EDGE_LINES)
 
 
 def edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +43,4 @@ def run_args(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``record_id, graph_name, src, dst, event_time, ingest_time``: the edge feed."""
-    return spread(read_table(spark, data_dir, EDGE_RECORDS))
+    return read_table(spark, data_dir, EDGE_RECORDS)
