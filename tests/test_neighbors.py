@@ -60,15 +60,20 @@ def _as_dict(df):
 
 
 @pytest.mark.parametrize("min_common", [1, 2, 3])
-@pytest.mark.parametrize("heavy_degree", [4, 1000])
-def test_common_neighbor_pairs_match_brute_force(hub_graph, min_common, heavy_degree):
+def test_common_neighbor_pairs_match_brute_force(hub_graph, min_common):
     edges, expected = hub_graph
-    got = _as_dict(common_neighbor_pairs(edges, ["graph_id"], min_common=min_common,
-                                         heavy_degree=heavy_degree, chunk=3))
+    got = _as_dict(common_neighbor_pairs(edges, ["graph_id"], min_common=min_common, chunk=3))
     want = {(g, x, y): n for g, pairs in expected.items() for (x, y), n in pairs.items() if n >= min_common}
     assert got == want
 
 
+def test_hubs_that_share_all_neighbours(spark):
+    hubs, spokes = [f"h{i}" for i in range(5)], [f"s{i:02}" for i in range(20)]
+    raw = spark.createDataFrame([(h, s) for h in hubs for s in spokes], "src string, dst string")
+    got = {(r.x, r.y): r.n_common for r in common_neighbor_pairs(clean_edges(raw)).collect()}
+    assert got == {p: 5 for p in itertools.combinations(spokes, 2)} | {p: 20 for p in itertools.combinations(hubs, 2)}
+
+
 def test_salting_does_not_change_counts(hub_graph):
     edges, expected = hub_graph
     for chunk in (1, 2, 7, 512):
