@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from trianglekit.plans.common import write_table
 from trianglekit.plans.runs import StoppedEarly, resume_runs_after_stop
-from trianglekit.plans.uploads import triangles_from_text_file, triangles_from_text_files_merged
+from trianglekit.plans.uploads import (
+    triangle_counts_from_text_files,
+    triangles_from_text_file,
+    triangles_from_text_files_merged,
+)
 from trianglekit.plans.upserts import upsert_file_edges
 from trianglekit.sources.snapshots import SnapshotTable
 from trianglekit.sources.uploads import decode_lines
+from trianglekit.streaming.feed import FEED_SCHEMA, FeedStreamJob, read_feed_stream
+from trianglekit.streaming.files import FileTrianglesJob, read_listing_stream
 
 TRIANGLE = ["a,b", "b,c", "c,a"]
 
@@ -88,3 +94,55 @@ def test_triangles_of_uploads(spark, scratch):
     for arg, told in (("up/", "nothing"), ("bad.gz", "bad.gz")):
         with pytest.raises(Exception, match=told):
             triangles_from_text_file(spark, scratch, arg, on_malformed="error").collect()
+
+
+def test_per_upload_counts_include_empty_and_damaged_files(spark, scratch):
+    stored = {"a": b"x,y\ny,z\nz,x\n", "01": b"x,y\r\ny,z\rx,z", "none": b"", "cut.gz": gzip.compress(b"x,y\ny,z\nz,x")[:-4]}
+    save(spark, scratch, "edge_uploads", [(p, bytearray(c)) for p, c in stored.items()], "path string, content binary")
+    counts = triangle_counts_from_text_files(spark, scratch).collect()
+    assert {(r.path, r.n_triangles, r.n_all_graphs) for r in counts} == {("a", 1, 2), ("01", 1, 2), ("none", 0, 2), ("cut.gz", 0, 2)}
+
+
+def test_file_stream_takes_parts_changes_and_emptied_files_over_restarts(spark, scratch):
+    def land(version, files):
+        for path, parts in files.items():
+            for part in parts:
+                lines = spark.createDataFrame([(path, version, v) for v in part], "file string, version long, value string")
+                lines.write.mode("append").partitionBy("file", "version").text(f"{scratch}/landing")
+        listed = spark.createDataFrame([(path, version) for path in files], "path string, version long")
+        listed.write.mode("append").parquet(f"{scratch}/listing")
+
+    def triangles_after_run():
+        job = FileTrianglesJob(spark, f"{scratch}/tables", f"{scratch}/landing")
+        job.run(read_listing_stream(spark, f"{scratch}/listing"), f"{scratch}/checkpoint")
+        return sorted(tuple(r) for r in job.result().collect())
+
+    land(1, {"01": [["a,b", "b,c"], ["c,a"]], "1": [TRIANGLE], "kept": [TRIANGLE], "none": []})
+    first = [(path, "a", "b", "c") for path in ("01", "1", "kept")]
+    assert triangles_after_run() == first
+    assert triangles_after_run() == first
+    land(3, {"01": [["a,b", "b,d"], ["a,d"]], "1": []})
+    changed = [("01", "a", "b", "d"), ("kept", "a", "b", "c")]
+    assert triangles_after_run() == changed
+    land(2, {"1": [TRIANGLE]})
+    assert triangles_after_run() == changed
+
+
+def test_feed_stream_restarts_with_late_and_repeated_records(spark, scratch):
+    def land(rows):
+        seconds = spark.createDataFrame(rows, "record_id long, graph_name string, src string, dst string, e long, i long")
+        seconds.select("record_id", "graph_name", "src", "dst", F.timestamp_seconds("e").alias("event_time"),
+                       F.timestamp_seconds("i").alias("ingest_time")).to(spark.createDataFrame([], FEED_SCHEMA).schema
+                                                                        ).write.mode("append").parquet(f"{scratch}/feed")
+
+    def run():
+        job = FeedStreamJob(spark, f"{scratch}/tables")
+        job.run(read_feed_stream(spark, f"{scratch}/feed"), f"{scratch}/checkpoint")
+        edges = {(r.u, r.v): r.s for r in job.result("edges").select("u", "v", F.unix_seconds("first_seen").alias("s")).collect()}
+        return edges, {r.graph_name: r.n_triangles for r in job.result("counts").collect()}
+
+    land([(1, "g", "a", "b", 50, 50), (2, "g", "c", "b", 60, 60), (3, "loop", "x", "x", 60, 60)])
+    assert run() == ({("a", "b"): 50, ("b", "c"): 60}, {"g": 0, "loop": 0})
+    land([(1, "g", "a", "b", 50, 50), (4, "g", "b", "a", 10, 70), (5, "g", "a", "c", 70, 70), (6, "g", None, "c", 1, 71)])
+    for _ in range(2):
+        assert run() == ({("a", "b"): 10, ("b", "c"): 60, ("a", "c"): 70}, {"g": 1, "loop": 0})

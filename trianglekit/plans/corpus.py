@@ -56,9 +56,14 @@ def triangles_all_lines_merged(spark: SparkSession, data_dir: str,
 
 def triangles_through_vertex(spark: SparkSession, data_dir: str, vertex: str = "0") -> DataFrame:
     """``path, a, b, c``: the triangles of every file graph that contain ``vertex``."""
-    tri = triangles(file_graphs(spark, data_dir), BY_PATH)
-    v = F.lit(vertex)
-    return tri.where((F.col("a") == v) | (F.col("b") == v) | (F.col("c") == v))
+    edges, v = materialize(file_graphs(spark, data_dir)), F.lit(vertex)
+    touching = (F.col("u") == v) | (F.col("v") == v)
+    near = edges.where(touching).select("path", F.when(F.col("u") == v, F.col("v")).otherwise(F.col("u")).alias("n"))
+    opposite = edges.where(~touching)
+    for end in ("u", "v"):
+        opposite = opposite.join(near.withColumnRenamed("n", end), ["path", end], "left_semi")
+    corners = opposite.select("path", F.array_sort(F.array(v, "u", "v")).alias("t"))
+    return corners.select("path", *[F.col("t")[i].alias(c) for i, c in enumerate("abc")])
 
 
 def vertex_degree_table(spark: SparkSession, data_dir: str) -> DataFrame:

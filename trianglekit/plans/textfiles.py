@@ -67,9 +67,12 @@ def triangle_counts_in_each_file(spark: SparkSession, paths: Sequence[str],
     """
     tri = triangles_in_each_file(spark, paths, on_malformed)
     ids = spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "graph_id string")
-    counts = count_per_graph(tri, ids, ["graph_id"])
+    return with_total(count_per_graph(tri, ids, ["graph_id"]))
+
+
+def with_total(counts: DataFrame) -> DataFrame:
+    """Adds ``n_all_graphs``, the sum of ``n_triangles`` over all rows, to every row."""
     # A global aggregate has exactly one row, so broadcasting it is bounded.
-    total = counts.agg(F.sum("n_triangles").cast("bigint").alias("n_all_graphs"))
+    total = counts.agg(F.coalesce(F.sum("n_triangles"), F.lit(0)).cast("bigint").alias("n_all_graphs"))
     one = F.lit(1).alias("_one")
-    joined = counts.select("*", one).join(F.broadcast(total.select("*", one)), "_one")
-    return joined.select("graph_id", "n_triangles", F.coalesce("n_all_graphs", F.lit(0)).alias("n_all_graphs"))
+    return counts.select("*", one).join(F.broadcast(total.select("*", one)), "_one").drop("_one")

@@ -1,12 +1,16 @@
 """Streaming triangles of edge-list files as they land in a folder.
 
-Files land under ``<landing>/file=<path>/`` (``path`` is the file's identity;
-a changed file lands again there as a newer part).  The folder is read as a
-text stream; the file source remembers in its checkpoint which files are done,
-so a restart skips them.  Each micro-batch keeps, per path, only the lines of
-its newest arrival, lists that file's triangles with the triangle core, and
-replaces the path's rows in a snapshot table versioned by batch id, so a
-replayed batch rewrites its own version instead of adding rows.
+A file's lines land as text under ``<landing>/file=<path>/version=<v>/``, in as
+many parts as its writer likes; ``v`` grows with every change of the file.  When
+all parts are there, a row ``path, version`` is added to the listing.  The
+listing is what streams: it says that a version is complete, and it also names
+files that have no line.  The stream's checkpoint remembers which listing files
+are done, so a restart skips them.
+
+Each micro-batch takes the newest version of every path it lists, unless the
+table has that version or a newer one, and replaces the path's rows in a
+snapshot table.  Versions of that table are batch ids, so a replayed batch
+replaces its own result instead of adding rows.
 """
 
 from __future__ import annotations
@@ -19,35 +23,42 @@ from trianglekit.operators.parse import parse_edges
 from trianglekit.operators.triangles import triangles
 from trianglekit.sources.snapshots import SnapshotTable
 
-LANDING_SCHEMA = "value string, file string"
+LISTING_SCHEMA = "path string, version long"
+LANDING_SCHEMA = "value string, file string, version long"
 
 
-def read_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``path, value, arrived_at``: lines of landed files, oldest files first."""
-    reader = spark.readStream.schema(LANDING_SCHEMA)
+def read_listing_stream(spark: SparkSession, listing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``path, version`` of landed files, in the order in which they were listed."""
+    reader = spark.readStream.schema(LISTING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.text(landing)
-    return lines.select(
-        F.col("file").alias("path"), "value",
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-    )
+    return reader.parquet(listing)
 
 
 class FileTrianglesJob:
-    """Keeps ``path, a, b, c`` for every landed file in a snapshot table."""
+    """Keeps the triangles of every listed file in a snapshot table.
+
+    The table has ``path, version, a, b, c``; one row without a triangle stands for
+    each path, so that files without triangles keep their version too.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, landing: str):
+        self.spark = spark
+        self.landing = landing
         self.table = SnapshotTable(spark, f"{location.rstrip('/')}/triangles")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        newest = batch.groupBy("path").agg(F.max("arrived_at").alias("_newest"))
-        lines = batch.join(newest, "path").where(F.col("arrived_at") == F.col("_newest"))
-        edges = clean_edges(parse_edges(lines.select("path", "value"), "drop"), ["path"])
-        fresh = triangles(edges, ["path"])
+        listed = batch.groupBy("path").agg(F.max("version").alias("version"))
         old = self.table.current(before=batch_id)
-        touched = newest.select("path")
-        rows = fresh if old is None else old.join(touched, "path", "left_anti").unionByName(fresh)
+        if old is not None:
+            known = old.where(F.col("a").isNull()).select("path", F.col("version").alias("_known"))
+            listed = listed.join(known, "path", "left").where(
+                F.col("_known").isNull() | (F.col("version") > F.col("_known"))).drop("_known")
+        landed = self.spark.read.schema(LANDING_SCHEMA).text(self.landing).withColumnRenamed("file", "path")
+        lines = landed.join(listed, ["path", "version"], "left_semi")
+        edges = clean_edges(parse_edges(lines.select("path", "value"), "drop"), ["path"])
+        fresh = listed.join(triangles(edges, ["path"]), "path").unionByName(listed, allowMissingColumns=True)
+        rows = fresh if old is None else old.join(listed, "path", "left_anti").unionByName(fresh)
         self.table.commit(rows, batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
@@ -59,7 +70,8 @@ class FileTrianglesJob:
         return query
 
     def result(self) -> DataFrame:
+        """``path, a, b, c``: the triangles of the newest version of every file."""
         current = self.table.current()
         if current is None:
             raise RuntimeError("no file has been processed yet")
-        return current.select("path", "a", "b", "c")
+        return current.where(F.col("a").isNotNull()).select("path", "a", "b", "c")
