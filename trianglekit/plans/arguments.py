@@ -98,9 +98,11 @@ def forward_wedges(spark: SparkSession, data_dir: str, arg: str = ROADS_DIR) ->
 
 
 def closed_wedges(spark: SparkSession, data_dir: str, arg: str = ROADS_DIR) -> DataFrame:
-    """``a, b, c``: the forward wedges of ``arg`` closed by an edge ``b-c``."""
-    edges = graph_of(spark, data_dir, [arg])
-    return adjacency.closed_wedges(adjacency.forward_wedges(edges), edges)
+    """``a, b, c``: the forward wedges of ``arg`` closed by an edge ``b-c``.
+
+    These are the triangles, so the open wedges of a hub are never listed.
+    """
+    return triangles(graph_of(spark, data_dir, [arg]))
 
 
 def closing_edges(spark: SparkSession, data_dir: str, arg: str = ROADS_DIR) -> DataFrame:
