@@ -1,17 +1,14 @@
 """Toxicity of texts from the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that tell
-toxic examples from others.  Terms are words, and the first five letters of longer
-words, which also meet forms that no example has.  A term is chosen when it is found
-in ``MIN_TEXTS`` different toxic texts or more and ``MIN_LIFT`` times as often as in
-others; near copies of a text, known by the smallest hash of their words, count once.
-
-The examples stand in blocks of an inverted index that keeps each term's largest
-weight per block.  A query visits blocks in the order of the score they can reach at
-most and stops when no other block can reach its nearest examples, so the neighbours
-are exact.  They vote with their squared similarity; a constant weight for the share
-of toxic texts among examples without any chosen term keeps far neighbours from
-deciding.
+Texts are compared by the cosine of their TF-IDF vectors over all terms of the labelled
+examples.  Terms are words, and the first five letters of longer words, which also meet
+forms that no example has.  A term's inverse document frequency is multiplied by the root
+of ``1 + G``, where G is the log-likelihood ratio of the term and the label: what toxic and
+other examples share alike counts little, but no term is left out.
+
+The neighbours are exact.  Similarities over the most frequent terms are a product of
+matrices, those over the others come from an inverted index.  The nearest examples vote
+with their squared similarity.
 
 The index is made of at most about ``MAX_EXAMPLES`` labelled texts, chosen by a hash
 of their ids, and is sent to every executor.  Every text of the corpus is scored.
@@ -19,13 +16,13 @@ of their ids, and is sent to every executor.  Every text of the corpus is scored
 
 from __future__ import annotations
 
-import math
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,82 +30,103 @@ from trianglekit.llm.texts import send_to_tasks
 from trianglekit.sources.tables import read_table
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 5_000
-MIN_TEXTS = 4
-MIN_LIFT = 20.0
 NEIGHBORS = 15
-BLOCK = 64
-REMEMBERED = 50_000
+FREQUENT = 512
+TEXTS_AT_ONCE = 64
 WORD = re.compile(r"[^\W\d_]+")
 
 
-def terms_of(text: str | None) -> set[str]:
-    """The words of a text in lower case, and ``abcde*`` for words of over five letters."""
-    words = set(WORD.findall((text or "").lower()))
-    return words | {word[:5] + "*" for word in words if len(word) > 5}
+def terms_of(text: str | None) -> dict[str, int]:
+    """How often a text has each word, in lower case, and each ``abcde*`` for words of over five letters."""
+    words = Counter(WORD.findall((text or "").lower()))
+    starts: dict[str, int] = {}
+    for word, n in words.items():
+        if len(word) > 5:
+            starts[word[:5] + "*"] = starts.get(word[:5] + "*", 0) + n
+    return words | starts
+
+
+def term_vector(terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the terms, and their frequencies on a logarithmic scale."""
+    hashes = np.array([xxhash.xxh64_intdigest(t) for t in terms], np.uint64).view(np.int64)
+    return hashes, 1 + np.log(np.fromiter(terms.values(), np.float32, len(terms)))
+
+
+def _label_ratio(toxic: np.ndarray, other: np.ndarray, n_toxic: float, n_other: float) -> np.ndarray:
+    """The log-likelihood ratio G of each term and the label, from the examples of each kind that have the term."""
+    found, ratio = (toxic + other) / max(n_toxic + n_other, 1), np.zeros(len(toxic))
+    for seen, n in ((toxic, n_toxic), (other, n_other)):
+        for part, expected in ((seen, n * found), (n - seen, n * (1 - found))):
+            ratio += 2 * part * np.log(np.where(part > 0, part, 1) / np.where(part > 0, expected, 1))
+    return np.maximum(ratio, 0)
 
 
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
-
-    def __init__(self, weights: dict[str, float], examples: list[tuple[int, int, list[str]]]):
-        """``weights`` has the inverse document frequency of each term, an example its id, label and terms."""
-        self.weights = weights
-        bare = [label for _, label, terms in examples if not terms]
-        self.base = (sum(bare) + 0.5) / (len(bare) + 1) if examples else 0.0
-        told = sorted((sorted(terms), i, label) for i, label, terms in examples if terms)
-        self.ids = np.array([i for _, i, _ in told], np.int64)
-        self.labels = np.array([label for _, _, label in told], float)
-        self.blocks = -(-len(told) // BLOCK)
-        rows: dict[str, list[int]] = {}
-        values: dict[str, list[float]] = {}
-        for row, (terms, _, _) in enumerate(told):
-            length = math.sqrt(sum(weights[t] ** 2 for t in terms))
-            for t in terms:
-                rows.setdefault(t, []).append(row)
-                values.setdefault(t, []).append(weights[t] / length)
-        self.postings = {}
-        for t in rows:
-            at, value = np.array(rows[t]), np.array(values[t])
-            most = np.zeros(self.blocks)
-            np.maximum.at(most, at // BLOCK, value)
-            self.postings[t] = at, value, most, np.searchsorted(at, np.arange(self.blocks + 1) * BLOCK)
-        self.known: dict[frozenset[str], tuple[float, list]] = {}
-
-    def nearest(self, terms: frozenset[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and similarities of the nearest examples; all that are as near as the last one."""
-        length = math.sqrt(sum(self.weights[t] ** 2 for t in terms))
-        query = [(self.weights[t] / length, *self.postings[t]) for t in sorted(terms) if t in self.postings]
-        reach = sum((w * most for w, _, _, most, _ in query), np.zeros(self.blocks))
-        order = np.argsort(-reach, kind="stable")
-        scores, least = np.zeros(self.blocks * BLOCK), 0.0
-        for seen, block in enumerate(order.tolist()):
-            if reach[block] <= 0 or reach[block] < least - 1e-12:
-                break
-            for w, at, value, _, starts in query:
-                a, b = starts[block], starts[block + 1]
-                scores[at[a:b]] += w * value[a:b]
-            if seen % 4 == 3 and np.count_nonzero(scores) >= NEIGHBORS:
-                least = np.partition(scores, -NEIGHBORS)[-NEIGHBORS]
-        if len(scores) > NEIGHBORS:
-            least = np.partition(scores, -NEIGHBORS)[-NEIGHBORS]
-        rows = np.flatnonzero((scores >= least - 1e-12) & (scores > 0))
-        return rows, scores[rows]
-
-    def judge(self, text: str | None) -> tuple[float, list[tuple[int, float]]]:
-        """The score of a text, and the ids and similarities of up to three examples that speak for it."""
-        terms = frozenset(terms_of(text).intersection(self.weights))
-        if not terms:
-            return self.base, []
-        if terms not in self.known:
-            rows, near = self.nearest(terms)
+    """Labelled examples as unit TF-IDF vectors."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, often: np.ndarray,
+                 counted: np.ndarray):
+        """Example i has ``sizes[i]`` of the ``terms`` and their frequencies; weights count it if ``counted[i]``."""
+        self.ids, self.labels = ids, labels.astype(float)
+        self.base = float(self.labels.mean()) if len(ids) else 0.0
+        rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        self.terms, at = np.unique(terms, return_inverse=True)
+        found = lambda chosen: np.bincount(at, chosen[rows], len(self.terms))
+        toxic, every = found(counted * self.labels), found(counted.astype(float))
+        n, n_toxic = counted.sum(), (counted * self.labels).sum()
+        ratio = _label_ratio(toxic, every - toxic, n_toxic, n - n_toxic)
+        self.weights = ((np.log((1 + n) / (1 + every)) + 1e-6) * np.sqrt(1 + ratio)).astype(np.float32)
+        values = often * self.weights[at]
+        values /= np.sqrt(np.bincount(rows, values**2, len(ids)))[rows]
+        has = np.bincount(at, minlength=len(self.terms))
+        frequent = np.argsort(-has, kind="stable")[:FREQUENT]
+        self.column = np.full(len(self.terms), -1, np.int32)
+        self.column[frequent] = np.arange(len(frequent))
+        dense = self.column[at] >= 0
+        self.matrix = np.zeros((len(frequent), len(ids)), np.float32)
+        self.matrix[self.column[at[dense]], rows[dense]] = values[dense]
+        has[frequent] = 0
+        order = np.flatnonzero(~dense)
+        order = order[np.argsort(at[order], kind="stable")]
+        self.rows, self.values = rows[order], values[order].astype(np.float32)
+        self.starts = np.concatenate([[0], np.cumsum(has)])
+
+    def similarities(self, texts: list[str | None]) -> np.ndarray:
+        """The cosine of each text, a row, and each example, a column."""
+        asked, others = np.zeros((len(texts), len(self.matrix)), np.float32), []
+        for i, text in enumerate(texts):
+            terms, weights = term_vector(terms_of(text))
+            at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
+            known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
+            at = at[known]
+            weights = weights[known] * self.weights[at] if len(at) else weights[:0]
+            weights = weights / max(np.sqrt(weights @ weights), 1e-12)
+            column = self.column[at] if len(at) else at
+            asked[i, column[column >= 0]] = weights[column >= 0]
+            others.append((at[column < 0], weights[column < 0]))
+        scores = asked @ self.matrix
+        for i, (at, weights) in enumerate(others):
+            if len(at):
+                first, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
+                place = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                scores[i] += np.bincount(self.rows[place], self.values[place] * np.repeat(weights, sizes), len(self.ids))
+        return scores
+
+    def judge(self, texts: list[str | None]) -> list[tuple[float, list[tuple[int, float]]]]:
+        """The score of each text, and the ids and similarities of up to three examples that speak for it.
+
+        Examples as near as the last neighbour vote too.
+        """
+        found = []
+        for scores in self.similarities(texts):
+            least = np.partition(scores, -NEIGHBORS)[-NEIGHBORS] if len(scores) > NEIGHBORS else 0
+            rows = np.flatnonzero((scores >= least - 1e-6) & (scores > 0))
+            near = scores[rows].astype(float).round(6)
             votes = near**2
-            score = (votes @ self.labels[rows] + 0.5 * self.base) / (votes.sum() + 0.5)
             first = np.lexsort((self.ids[rows], -near))[:3]
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[terms] = float(score), [(int(self.ids[rows[i]]), float(near[i])) for i in first]
-        return self.known[terms]
+            found.append((float(votes @ self.labels[rows] / votes.sum()) if votes.any() else self.base,
+                          [(int(self.ids[rows[i]]), float(near[i])) for i in first]))
+        return found
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
@@ -121,34 +139,26 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     part = min(1.0, max_examples / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
 
-    @F.arrow_udf("struct<sketch:long,terms:array<string>>")
+    @F.arrow_udf("struct<terms:array<long>,often:array<float>>")
     def described(texts: pa.Array) -> pa.Array:
-        found = [terms_of(t.as_py()) for t in texts]
-        sketches = [min((zlib.crc32(t.encode()) for t in terms if t[-1] != "*"), default=0) for terms in found]
-        return pa.array([{"sketch": s, "terms": sorted(terms)} for s, terms in zip(sketches, found)],
-                        pa.struct([("sketch", pa.int64()), ("terms", pa.list_(pa.string()))]))
+        found = [term_vector(terms_of(text.as_py())) for text in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array([terms for terms, _ in found], pa.list_(pa.int64())),
+             pa.array([often for _, often in found], pa.list_(pa.float32()))], ["terms", "often"])
 
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "toxic", described("text").alias("d")
-    ).select("doc_id", "toxic", "d.*").checkpoint()
-    different = examples.dropDuplicates(["sketch", "toxic"])
-    sizes = {r["toxic"]: r["n"] for r in different.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_toxic, n_other = sizes.get(1, 0), sizes.get(0, 0)
-    counts = different.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")
-    )
-    lift = (F.col("a") / max(n_toxic, 1)) / ((F.col("b") + 0.5) / max(n_other, 1))
-    telling = counts.where((F.col("a") >= MIN_TEXTS) & (lift >= MIN_LIFT)).orderBy(F.desc("a"), "term").limit(MAX_TERMS)
-    weights = {r["term"]: math.log((1 + n_toxic + n_other) / (1 + r["a"] + r["b"])) + 1e-9 for r in telling.collect()}
-    named = F.array_intersect("terms", F.lit(sorted(weights)) if weights else F.array().cast("array<string>"))
-    rows = examples.select("doc_id", "toxic", named.alias("terms")).collect()
-    return ExampleIndex(weights, [(r["doc_id"], r["toxic"], r["terms"]) for r in rows])
+    ).select("doc_id", "toxic", "d.*").toArrow().sort_by("doc_id")
+    ids, labels_of = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
+    terms, often = (examples[c].combine_chunks() for c in ("terms", "often"))
+    return ExampleIndex(ids, labels_of, terms.value_lengths().to_numpy(), terms.flatten().to_numpy(),
+                        often.flatten().to_numpy(), np.ones(len(ids), bool))
 
 
 def toxicity(text: Column, index: ExampleIndex, spark: SparkSession) -> Column:
     """Column: ``score`` from 0 to 1 for each text, and ``evidence``, the nearest examples with their similarity.
 
-    A null or empty text scores like the examples without a telling term.
+    A text without any term of the examples, a null one too, gets the share of toxic examples.
     """
     own_copy = send_to_tasks(spark, index)
     evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64())]))
@@ -156,12 +166,13 @@ def toxicity(text: Column, index: ExampleIndex, spark: SparkSession) -> Column:
     @F.arrow_udf("struct<score:double,evidence:array<struct<doc_id:long,similarity:double>>>")
     def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         examples = own_copy()
-        for texts in batches:
-            found = [examples.judge(t.as_py()) for t in texts]
-            yield pa.array(
-                [{"score": score, "evidence": [{"doc_id": i, "similarity": s} for i, s in near]}
-                 for score, near in found], pa.struct([("score", pa.float64()), ("evidence", evidence)]),
-            )
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                found = examples.judge(batch.slice(at, TEXTS_AT_ONCE).to_pylist())
+                yield pa.array(
+                    [{"score": score, "evidence": [{"doc_id": i, "similarity": s} for i, s in near]}
+                     for score, near in found], pa.struct([("score", pa.float64()), ("evidence", evidence)]),
+                )
 
     return judged(text)
 
