@@ -4,7 +4,8 @@ Texts are compared by the cosine of their TF-IDF vectors over all terms of the l
 examples.  Terms are words, and the first five letters of longer words, which also meet
 forms that no example has.  A term's inverse document frequency is multiplied by the root
 of ``1 + G``, where G is the log-likelihood ratio of the term and the label: what toxic and
-other examples share alike counts little, but no term is left out.
+other examples share alike counts little, but no term is left out.  Near copies of a text,
+which agree on twelve min-hashes of their terms, count once in these weights.
 
 The neighbours are exact.  Similarities over the most frequent terms are a product of
 matrices, those over the others come from an inverted index.  The nearest examples vote
@@ -31,8 +32,10 @@ from trianglekit.sources.tables import read_table
 
 MAX_EXAMPLES = 20_000
 NEIGHBORS = 15
-FREQUENT = 512
+#: Terms in more than this share of the examples stand in the matrix.
+FREQUENT = 0.08
 TEXTS_AT_ONCE = 64
+ORDERS = np.random.default_rng(12).integers(0, 1 << 64, 12, np.uint64)
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -52,6 +55,14 @@ def term_vector(terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, 1 + np.log(np.fromiter(terms.values(), np.float32, len(terms)))
 
 
+def near_copy_key(terms: np.ndarray) -> int:
+    """A number that near copies mostly share: a hash of the smallest terms under ``ORDERS`` random orders."""
+    with np.errstate(over="ignore"):
+        mixed = (terms.view(np.uint64)[:, None] ^ ORDERS) * np.uint64(0x9E3779B97F4A7C15)
+    least = (mixed ^ (mixed >> np.uint64(32))).min(0, initial=np.iinfo(np.uint64).max)
+    return xxhash.xxh64_intdigest(least.tobytes()) >> 1
+
+
 def _label_ratio(toxic: np.ndarray, other: np.ndarray, n_toxic: float, n_other: float) -> np.ndarray:
     """The log-likelihood ratio G of each term and the label, from the examples of each kind that have the term."""
     found, ratio = (toxic + other) / max(n_toxic + n_other, 1), np.zeros(len(toxic))
@@ -69,26 +80,30 @@ class ExampleIndex:
         """Example i has ``sizes[i]`` of the ``terms`` and their frequencies; weights count it if ``counted[i]``."""
         self.ids, self.labels = ids, labels.astype(float)
         self.base = float(self.labels.mean()) if len(ids) else 0.0
-        rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
-        self.terms, at = np.unique(terms, return_inverse=True)
-        found = lambda chosen: np.bincount(at, chosen[rows], len(self.terms))
+        order = np.argsort(terms, kind="stable")
+        rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[order]
+        terms, values = terms[order], often[order]
+        del order
+        first = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]])[:len(terms)])
+        self.terms, has = terms[first], np.diff(np.append(first, len(terms)))
+        del terms
+        at = np.repeat(np.arange(len(has), dtype=np.int32), has)
+        found = lambda chosen: np.bincount(at, chosen[rows], len(has))
         toxic, every = found(counted * self.labels), found(counted.astype(float))
         n, n_toxic = counted.sum(), (counted * self.labels).sum()
         ratio = _label_ratio(toxic, every - toxic, n_toxic, n - n_toxic)
         self.weights = ((np.log((1 + n) / (1 + every)) + 1e-6) * np.sqrt(1 + ratio)).astype(np.float32)
-        values = often * self.weights[at]
-        values /= np.sqrt(np.bincount(rows, values**2, len(ids)))[rows]
-        has = np.bincount(at, minlength=len(self.terms))
-        frequent = np.argsort(-has, kind="stable")[:FREQUENT]
-        self.column = np.full(len(self.terms), -1, np.int32)
+        values *= self.weights[at]
+        values /= np.sqrt(np.bincount(rows, values**2, len(ids))).astype(np.float32)[rows]
+        frequent = np.flatnonzero(has > FREQUENT * len(ids))
+        self.column = np.full(len(has), -1, np.int32)
         self.column[frequent] = np.arange(len(frequent))
-        dense = self.column[at] >= 0
+        column = self.column[at]
+        dense = column >= 0
         self.matrix = np.zeros((len(frequent), len(ids)), np.float32)
-        self.matrix[self.column[at[dense]], rows[dense]] = values[dense]
+        self.matrix[column[dense], rows[dense]] = values[dense]
         has[frequent] = 0
-        order = np.flatnonzero(~dense)
-        order = order[np.argsort(at[order], kind="stable")]
-        self.rows, self.values = rows[order], values[order].astype(np.float32)
+        self.rows, self.values = rows[~dense], values[~dense]
         self.starts = np.concatenate([[0], np.cumsum(has)])
 
     def similarities(self, texts: list[str | None]) -> np.ndarray:
@@ -96,12 +111,13 @@ class ExampleIndex:
         asked, others = np.zeros((len(texts), len(self.matrix)), np.float32), []
         for i, text in enumerate(texts):
             terms, weights = term_vector(terms_of(text))
-            at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
+            at = np.searchsorted(self.terms, terms)
+            at[at == len(self.terms)] = 0
             known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
             at = at[known]
-            weights = weights[known] * self.weights[at] if len(at) else weights[:0]
+            weights = weights[known] * self.weights[at]
             weights = weights / max(np.sqrt(weights @ weights), 1e-12)
-            column = self.column[at] if len(at) else at
+            column = self.column[at]
             asked[i, column[column >= 0]] = weights[column >= 0]
             others.append((at[column < 0], weights[column < 0]))
         scores = asked @ self.matrix
@@ -139,20 +155,27 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     part = min(1.0, max_examples / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
 
-    @F.arrow_udf("struct<terms:array<long>,often:array<float>>")
+    @F.arrow_udf("struct<sketch:long,terms:array<long>,often:array<float>>")
     def described(texts: pa.Array) -> pa.Array:
-        found = [term_vector(terms_of(text.as_py())) for text in texts]
+        found = []
+        for text in texts:
+            terms, often = term_vector(terms_of(text.as_py()))
+            found.append((near_copy_key(terms), terms, often))
         return pa.StructArray.from_arrays(
-            [pa.array([terms for terms, _ in found], pa.list_(pa.int64())),
-             pa.array([often for _, often in found], pa.list_(pa.float32()))], ["terms", "often"])
+            [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.list_(pa.int64())),
+             pa.array([f[2] for f in found], pa.list_(pa.float32()))], ["sketch", "terms", "often"])
 
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "toxic", described("text").alias("d")
-    ).select("doc_id", "toxic", "d.*").toArrow().sort_by("doc_id")
-    ids, labels_of = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
+    ).select("doc_id", "toxic", "d.*").toArrow()
+    ids, labels_of, sketches = (examples[c].to_numpy() for c in ("doc_id", "toxic", "sketch"))
+    counted = np.zeros(len(ids), bool)
+    order = np.lexsort((ids, labels_of, sketches))  # of near copies, the one with the smallest id counts
+    same = (np.diff(sketches[order]) == 0) & (np.diff(labels_of[order]) == 0)
+    counted[order[np.concatenate([[True], ~same])[:len(order)]]] = True
     terms, often = (examples[c].combine_chunks() for c in ("terms", "often"))
     return ExampleIndex(ids, labels_of, terms.value_lengths().to_numpy(), terms.flatten().to_numpy(),
-                        often.flatten().to_numpy(), np.ones(len(ids), bool))
+                        often.flatten().to_numpy(), counted)
 
 
 def toxicity(text: Column, index: ExampleIndex, spark: SparkSession) -> Column:
