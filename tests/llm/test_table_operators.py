@@ -82,6 +82,14 @@ def test_a_text_heavier_than_a_shard_is_divided(spark):
     assert len(sizes) == 4 and sizes.max() < 1.05 * sizes.min()
 
 
+def test_copies_that_fill_a_good_part_of_a_shard_leave_shards_even(spark):
+    texts = [f"copied {i}" for i, part in enumerate([0.9, 0.9, 0.7, 0.5, 0.3]) for _ in range(int(250 * part))]
+    texts += [f"own {i:04d}" for i in range(2000 - len(texts))]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    sizes = kd_shards.assign_shards(docs, 8).groupBy("shard").agg(F.sum("size").alias("n")).toPandas().n
+    assert len(sizes) == 8 and sizes.max() < 1.05 * sizes.min()
+
+
 def test_shortages_go_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame(
         [("a", "x", "1", 10), ("a", "x", "2", 1000), ("a", "y", "1", 500), ("b", "x", "1", 1000)],

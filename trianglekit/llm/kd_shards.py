@@ -13,8 +13,8 @@ Spark's driver is a histogram per node, whatever the number of documents.
 
 The low bits of every coordinate come from a hash of the text.  They cut through a
 source or language that holds many documents, and they keep copies of one text
-together.  A text whose copies outweigh a whole shard can't stay together; its
-documents are divided by their ids first.
+together.  A text whose copies outweigh the part ``TOGETHER`` of a shard would keep cuts
+from their quantiles; its documents are divided by their ids first.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ BINS = 1024
 HASH_BITS = 40
 #: A cut may miss its quantile by this part of a shard's bytes.
 TOLERANCE = 0.001
+#: Copies of one text stay together up to this part of a shard's bytes.
+TOGETHER = 0.02
 ROWS_PER_SLOT_BUCKET = 100_000
 DIMENSIONS = 3  # language, source, length
 
@@ -57,8 +59,8 @@ def _points(sized: DataFrame, n_shards: int) -> tuple[DataFrame, DataFrame, floa
     """Documents with the key of their point, the points, and the bytes of a shard."""
     total = sized.agg(F.sum("size")).first()[0] or 0
     target = max(total / n_shards, 1.0)
-    # At most n_shards texts can outweigh a shard each.
-    heavy = sized.groupBy("text_hash").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > target)
+    # At most n_shards / TOGETHER texts can be that heavy.
+    heavy = sized.groupBy("text_hash").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > target * TOGETHER)
     heavy = heavy.select(F.col("text_hash").alias("heavy_hash"))
     keyed = sized.join(F.broadcast(heavy), F.col("text_hash") == F.col("heavy_hash"), "left").withColumn(
         "point", F.when(F.col("heavy_hash").isNull(), F.col("text_hash")).otherwise(F.xxhash64("text_hash", "doc_id"))
