@@ -6,7 +6,9 @@ import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,17 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def slices_by_size(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Start and number of rows of slices with up to ``most_bytes`` of text, or one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        stop = max(int(np.searchsorted(ends, before + most_bytes, "right")), at + 1)
+        yield at, stop - at
+        at = stop
+
+
 def map_text_slices(
     docs: DataFrame,
     schema: str,
