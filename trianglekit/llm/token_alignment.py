@@ -23,12 +23,14 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,14 @@ from trianglekit.sources.tables import read_table
 ODD_SPACE = re.compile(r"\s | \Z")
 STRING_START = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 SEPARATORS = ",|;"
+#: How the byte-level tokenizer cuts strings before it merges bytes.
+BYTE_LEVEL_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
+#: The quick encoder fails on very long runs of white space, so longer strings go to the other one.
+QUICK_CHARACTERS = 10_000
+CHUNK_BYTES = 2 << 20
+TEXTS_AT_ONCE = 256
 
 
 @dataclass
@@ -57,13 +67,16 @@ class Encoders:
     """Both tokenizers, and the bytes that each of their ids stands for."""
 
     def __init__(self, files: Vocabularies):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
-        self.first = Tokenizer.from_str(files.byte_level)
-        self.first.encode_special_tokens = True
+        self.byte_level = files.byte_level
         self.second = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
         byte_of = {letter: i for i, letter in enumerate(byte_letters())}
         spelled = {i: bytes(map(byte_of.__getitem__, token))
                    for token, i in json.loads(files.byte_level)["model"]["vocab"].items()}
+        # Merges have the order of their ids in such vocabularies, so the ids serve as ranks; specials stay out.
+        vocabulary = json.loads(files.byte_level)
+        special = {token["content"] for token in vocabulary["added_tokens"]}
+        ranks = {spelled[i]: i for token, i in vocabulary["model"]["vocab"].items() if token not in special}
+        self.quick = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
         pieces = [self.second.id_to_piece(i) for i in range(len(self.second))]
         if any(re.search("[^▁]▁", piece) for piece in pieces):
             raise ValueError("the sentence-piece model has pieces that go on behind a space")
@@ -74,10 +87,19 @@ class Encoders:
         most = max(len(self.first_bytes), len(pieces))
         self.written = pa.array([f"{i}{mark}".encode() for i in range(most) for mark in SEPARATORS], pa.large_binary())
 
+    @cached_property
+    def first(self) -> Tokenizer:
+        """The byte-level tokenizer as its own library reads it."""
+        tokenizer = Tokenizer.from_str(self.byte_level)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, strings: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """The ids of each string, before which both tokenizers see a space."""
-        coded = self.first.encode_batch_fast([" " + s for s in strings], add_special_tokens=False)
-        return [c.ids for c in coded], self.second.encode(strings, num_threads=1)
+        quick = self.quick.encode_ordinary
+        first = [quick(" " + s) if len(s) < QUICK_CHARACTERS else self.first.encode(" " + s, add_special_tokens=False).ids
+                 for s in strings]
+        return first, self.second.encode(strings, num_threads=1)
 
 
 def cut_strings(text: str) -> list[str]:
@@ -196,14 +218,16 @@ def align_chunk(texts: list[str | None], encoders: Encoders) -> dict[str, pa.Arr
 
     base = len(encoders.second_bytes)
     pairs = pc.dictionary_encode(pa.array(ids[0][aligned.first] * base + ids[1][aligned.second]))
-    links, n_pairs = pairs.indices.to_numpy(), max(len(pairs.dictionary), 1)
-    starts = np.cumsum(aligned.n_links) - aligned.n_links
-    met = np.unique(np.repeat(np.arange(len(texts)), lengths) * max(len(strings), 1) + used)
-    text, string = np.divmod(met, max(len(strings), 1))
-    held = links[_runs(starts[string], aligned.n_links[string])]
-    held = np.unique(np.repeat(text, aligned.n_links[string]) * n_pairs + held) % n_pairs
-    own = {"sizes": aligned.n_links, "links": links, "pairs": pairs.dictionary,
-           "holders": np.bincount(held, minlength=len(pairs.dictionary))}
+    links, starts = pairs.indices.to_numpy(), np.cumsum(aligned.n_links) - aligned.n_links
+    holders, ends = np.zeros(len(pairs.dictionary), np.int64), np.append(0, np.cumsum(lengths))
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        own_lengths = lengths[at:at + TEXTS_AT_ONCE]
+        own_strings = used[ends[at]:ends[at + len(own_lengths)]]
+        sizes_of = aligned.n_links[own_strings]
+        holds = np.zeros((len(own_lengths), len(holders)), bool)
+        holds[np.repeat(np.repeat(np.arange(len(own_lengths)), own_lengths), sizes_of), links[_runs(starts[own_strings], sizes_of)]] = True
+        holders += holds.sum(0)
+    own = {"sizes": aligned.n_links, "links": links, "pairs": pairs.dictionary, "holders": holders}
     kinds = {"sizes": pa.int32(), "links": pa.int32(), "pairs": pa.int64(), "holders": pa.int32()}
     first = pa.StructArray.from_arrays(
         [pa.ListArray.from_arrays([0, len(own[c])], pa.array(own[c]).cast(kind)) for c, kind in kinds.items()], list(kinds))
@@ -223,7 +247,7 @@ def _align(docs: DataFrame, files: Vocabularies) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders, chunk = Encoders(sent.value), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at, size in slices_by_size(batch.column(1)):
+            for at, size in slices_by_size(batch.column(1), CHUNK_BYTES):
                 part, chunk = batch.slice(at, size), chunk + 1
                 columns = align_chunk(part.column(1).to_pylist(), encoders)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([chunk] * size), *columns.values()],
