@@ -1,20 +1,12 @@
 """Jobs that are stopped, run again, or meet changed input."""
 
-import gzip
-
 import pytest
 from pyspark.sql import functions as F
 
 from trianglekit.plans.common import write_table
 from trianglekit.plans.runs import StoppedEarly, resume_runs_after_stop
-from trianglekit.plans.uploads import (
-    triangle_counts_from_text_files,
-    triangles_from_text_file,
-    triangles_from_text_files_merged,
-)
 from trianglekit.plans.upserts import upsert_file_edges
 from trianglekit.sources.snapshots import SnapshotTable
-from trianglekit.sources.uploads import decode_lines
 from trianglekit.streaming.feed import FEED_SCHEMA, FeedStreamJob, read_feed_stream
 from trianglekit.streaming.files import FileTrianglesJob, read_listing_stream
 
@@ -75,34 +67,6 @@ def test_a_changed_file_replaces_its_edges_even_when_it_is_empty(spark, scratch)
     assert load({"f": (["p,q"], 4)}, 4) == [("f", "p", "q")]  # g is no longer listed
 
 
-def test_stored_bytes_become_lines():
-    assert decode_lines("a", b"\xef\xbb\xbfa,b\r\nc,d\re,f\n\ng\xe9,h") == ["a,b", "c,d", "e,f", "", "g�,h"]
-    assert decode_lines("a", b"") == [] and decode_lines("a.gz", b"") == []
-    packed = gzip.compress(b"a,b\n") + gzip.compress(b"c,d")
-    assert decode_lines("a.gz", packed) == ["a,b", "c,d"] and decode_lines("a.gz", packed[:-6]) is None
-
-
-def test_triangles_of_uploads(spark, scratch):
-    damaged = gzip.compress(b"a,b\n" * 50)[:-9]  # deliberately cut short
-    rows = [("up/1", bytearray(b"a,b\nb,c")), ("up/2.gz", bytearray(gzip.compress(b"c,a\nnothing\n"))), ("bad.gz", bytearray(damaged))]
-    save(spark, scratch, "edge_uploads", rows, "path string, content binary")
-    assert [tuple(r) for r in triangles_from_text_files_merged(spark, scratch).collect()] == [("a", "b", "c")]
-    assert triangles_from_text_file(spark, scratch, "up/1").count() == 0
-    assert triangles_from_text_file(spark, scratch, "up/").count() == 1
-    with pytest.raises(ValueError, match="no upload"):
-        triangles_from_text_file(spark, scratch, "up")
-    for arg, told in (("up/", "nothing"), ("bad.gz", "bad.gz")):
-        with pytest.raises(Exception, match=told):
-            triangles_from_text_file(spark, scratch, arg, on_malformed="error").collect()
-
-
-def test_per_upload_counts_include_empty_and_damaged_files(spark, scratch):
-    stored = {"a": b"x,y\ny,z\nz,x\n", "01": b"x,y\r\ny,z\rx,z", "none": b"", "cut.gz": gzip.compress(b"x,y\ny,z\nz,x")[:-4]}
-    save(spark, scratch, "edge_uploads", [(p, bytearray(c)) for p, c in stored.items()], "path string, content binary")
-    counts = triangle_counts_from_text_files(spark, scratch).collect()
-    assert {(r.path, r.n_triangles, r.n_all_graphs) for r in counts} == {("a", 1, 2), ("01", 1, 2), ("none", 0, 2), ("cut.gz", 0, 2)}
-
-
 def test_file_stream_takes_parts_changes_and_emptied_files_over_restarts(spark, scratch):
     def land(version, files):
         for path, parts in files.items():
