@@ -1,5 +1,8 @@
 """Jobs that are stopped, run again, or meet changed input."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +10,17 @@ from trianglekit.plans.common import write_table
 from trianglekit.plans.runs import StoppedEarly, resume_runs_after_stop
 from trianglekit.plans.upserts import upsert_file_edges
 from trianglekit.sources.snapshots import SnapshotTable
-from trianglekit.streaming.feed import FEED_SCHEMA, FeedStreamJob, read_feed_stream
+from trianglekit.streaming.feed import (
+    FEED_SCHEMA,
+    REMOVALS_SCHEMA,
+    FeedStreamJob,
+    read_feed_stream,
+    read_removals_stream,
+)
 from trianglekit.streaming.files import FileTrianglesJob, read_listing_stream
 
+from helpers import brute_triangles
+
 TRIANGLE = ["a,b", "b,c", "c,a"]
 
 
@@ -110,3 +121,58 @@ def test_feed_stream_restarts_with_late_and_repeated_records(spark, scratch):
     land([(1, "g", "a", "b", 50, 50), (4, "g", "b", "a", 10, 70), (5, "g", "a", "c", 70, 70), (6, "g", None, "c", 1, 71)])
     for _ in range(2):
         assert run() == ({("a", "b"): 10, ("b", "c"): 60, ("a", "c"): 70}, {"g": 1, "loop": 0})
+
+
+def test_streams_match_a_recount_after_every_batch_and_a_repeated_one(spark, scratch):
+    """Random additions and removals, most of them late, against brute force over all rows so far."""
+    rng = random.Random(5)
+    rows, jobs = [], [FeedStreamJob(spark, f"{scratch}/tables") for _ in range(2)]
+    jobs[0].edges.every = jobs[1].edges.every = 3
+    for batch_id in range(5):
+        fresh = [("gh"[rng.random() < 0.3], *(rng.choice("abcdefg") for _ in "uv"), rng.randrange(40) * 1800, rng.random() < 0.3)
+                 for _ in range(25)] + [("only loops", "x", "x", 1, False), ("g", None, "a", 1, False)] + rows[:3]
+        rows += fresh
+        frame = spark.createDataFrame(fresh, "graph_name string, src string, dst string, s long, removed boolean").select(
+            "graph_name", "src", "dst", F.timestamp_seconds("s").alias("event_time"), "removed")
+        for job in jobs[:1 + (batch_id in (2, 4))]:  # a restarted job does some batches again
+            job.process_batch(frame, batch_id)
+        first, last, gone = {}, {}, {}
+        for graph, u, v, s, removed in rows:
+            if u is not None and u != v:
+                key = graph, min(u, v), max(u, v)
+                if removed:
+                    gone[key] = max(s, gone.get(key, s))
+                else:
+                    first[key], last[key] = min(s, first.get(key, s)), max(s, last.get(key, s))
+        now = {k for k, s in last.items() if s > gone.get(k, -1)}
+        triangles = lambda edges: {(g, *t) for g in "gh" for t in brute_triangles({(u, v) for graph, u, v in edges if graph == g})}
+        assert {tuple(r) for r in jobs[1].result("present").collect()} == triangles(now)
+        closed = Counter((g, max(first[g, *e] for e in ((a, b), (a, c), (b, c))) // 3600) for g, a, b, c in triangles(first))
+        hours = jobs[1].result("hourly").select("graph_name", (F.unix_seconds("window_start") / 3600).cast("int"), "n_closed")
+        assert {(g, h): n for g, h, n in hours.collect()} == closed
+        counts = Counter(g for g, *_ in triangles(first))
+        assert {r.graph_name: r.n_triangles for r in jobs[1].result("counts").collect()} == {g: counts[g] for g, *_ in rows}
+        days = jobs[1].result("daily_new").agg(F.sum("n_new_edges")).first()[0]
+        assert days == len(first) == jobs[1].result("edges").count()
+
+
+def test_two_streams_restart_with_late_removals(spark, scratch):
+    def land(folder, schema, rows):
+        frame = spark.createDataFrame([(i, "g", u, v, e) for i, (u, v, e) in enumerate(rows)], "id long, graph_name string, src string, dst string, e long")
+        frame.select(F.col("id").alias(schema.split()[0]), "graph_name", "src", "dst", F.timestamp_seconds("e").alias("event_time"),
+                     F.timestamp_seconds("e").alias("ingest_time")).write.mode("append").parquet(f"{scratch}/{folder}")
+
+    def run():
+        job = FeedStreamJob(spark, f"{scratch}/tables", ["present"])
+        stream = read_feed_stream(spark, f"{scratch}/added").unionByName(read_removals_stream(spark, f"{scratch}/removed"))
+        job.run(stream, f"{scratch}/checkpoint")
+        return sorted(r.c for r in job.result("present").collect())
+
+    land("added", FEED_SCHEMA, [("a", "b", 10), ("b", "c", 10), ("c", "a", 10), ("a", "d", 10), ("d", "b", 10)])
+    land("removed", REMOVALS_SCHEMA, [("d", "a", 20)])
+    assert run() == ["c"]
+    land("added", FEED_SCHEMA, [("a", "d", 20)])  # at the same time the removal wins
+    assert run() == ["c"]
+    land("added", FEED_SCHEMA, [("a", "d", 21), ("a", "b", 5)])
+    land("removed", REMOVALS_SCHEMA, [("c", "b", 11), ("x", "y", 1), (None, "y", 1)])
+    assert run() == run() == ["d"]

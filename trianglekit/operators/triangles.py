@@ -63,7 +63,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _sorted_triple(x: str, y: str, z: str) -> list:
+def sorted_triple(x: str, y: str, z: str) -> list:
     """Columns ``a < b < c`` from three distinct labels."""
     cx, cy, cz = F.col(x), F.col(y), F.col(z)
     lo = F.least(cx, cy, cz)
@@ -94,7 +94,7 @@ def triangles_from_oriented(oriented: DataFrame, by: Sequence[str] = ()) -> Data
     pairs = first.join(second, [*by, "_x"]).where(ranked)
     closing = oriented.select(*by, F.col("src").alias("_y"), F.col("dst").alias("_z"))
     closed = pairs.join(closing, [*by, "_y", "_z"], "left_semi")
-    return closed.select(*by, *_sorted_triple("_x", "_y", "_z"))
+    return closed.select(*by, *sorted_triple("_x", "_y", "_z"))
 
 
 def triangles(edges: DataFrame, by: Sequence[str] = (), materialized: bool = True) -> DataFrame:
