@@ -21,10 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trianglekit.llm.texts import slices_by_size
+from trianglekit.operators.ranking import with_global_rank
 from trianglekit.sources.storage import scratch_location
 from trianglekit.sources.tables import read_table
 
@@ -160,20 +161,6 @@ def gumbel_noise(doc_id: Column, seed: int) -> Column:
     return F.floor(F.lit(-1000.0) * F.log(-F.log(uniform)))
 
 
-def with_global_rank(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Adds ``rank``, the place of each row in ``order`` from 1, without bringing all rows into one task.
-
-    Rows are cut into ranges, each range is numbered by itself, and starts where those before it end.
-    """
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    before = F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
-    starts = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    placed = ranged.withColumn("_within", within).join(F.broadcast(starts), "_range")
-    return placed.select(*rows.columns, (F.col("_before") + F.col("_within")).alias("rank"))
-
-
 def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words: int = 20, seed: int = 42) -> DataFrame:
     """``doc_id, n_words, n_features, weight, score, rank``: every document, drawn if it has a rank.
 
