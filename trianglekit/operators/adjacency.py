@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trianglekit.operators.neighbors import DEFAULT_CHUNK, salted_pairs
+from trianglekit.operators.ranking import with_global_rank
+from trianglekit.operators.triangles import materialize
+
 
 def forward_adjacency(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, vertex, neighbors``: each vertex with its sorted higher-labelled neighbours.
@@ -42,13 +46,13 @@ def full_adjacency(symmetric: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def forward_wedges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, a, b, c``: pairs ``b < c`` of higher-labelled neighbours of ``a``.
 
-    The output has sum d(d-1)/2 rows, d the forward degree; every row is produced
-    by a sort-merge self-join on ``a``, so a long list streams instead of being
-    held as one array.
+    The output has sum d(d-1)/2 rows, d the forward degree.  The neighbours of a hub are dealt
+    into slots that are joined pairwise, so many tasks share its wedges.
     """
-    left = edges.select(*by, F.col("u").alias("a"), F.col("v").alias("b"))
-    right = edges.select(*by, F.col("u").alias("a"), F.col("v").alias("c"))
-    return left.join(right, [*by, "a"]).where(F.col("b") < F.col("c")).select(*by, "a", "b", "c")
+    rows = edges.select(*by, F.col("u").alias("w"), F.col("v").alias("n"))
+    degrees = rows.groupBy(*by, F.col("w").alias("vertex")).agg(F.count(F.lit(1)).alias("degree"))
+    pairs = salted_pairs(rows, degrees, by, DEFAULT_CHUNK)
+    return pairs.select(*by, F.col("w").alias("a"), F.col("x").alias("b"), F.col("y").alias("c"))
 
 
 def closed_wedges(wedges: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,3 +75,29 @@ def forward_wedge_counts(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.sum(F.col("h") * (F.col("h") - 1) / 2).cast("bigint").alias("n_forward_wedges"),
         F.max("h").cast("bigint").alias("max_forward_degree"),
     )
+
+
+def dominating_wedge_vertices(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``*by, vertex, n_wedges, share``: the fewest vertices that together make half of a graph's forward wedges.
+
+    Vertices with more wedges come first, then smaller labels.  Half is first looked for among the distinct
+    numbers of wedges, of which a graph has few.  Only vertices with the number on which it falls are
+    ranked, in ranges over all graphs, so no task sorts the vertices of a large graph.
+    """
+    wedges = materialize(edges.groupBy(*by, F.col("u").alias("vertex")).agg(F.count(F.lit(1)).alias("h")).where("h > 1").select(
+        *by, "vertex", F.expr("h * (h - 1) div 2").alias("n_wedges")))
+    levels = wedges.groupBy(*by, "n_wedges").agg(F.count(F.lit(1)).alias("_many"))
+    graph = Window.partitionBy(*by)
+    made = F.col("n_wedges") * F.col("_many")
+    levels = levels.withColumn("_total", F.sum(made).over(graph)).withColumn(
+        "_above", F.coalesce(F.sum(made).over(graph.orderBy(F.desc("n_wedges")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # How many vertices of a level fill up what those above it lack to half of the wedges.
+    needed = F.expr("(_total - 2 * _above + 2 * n_wedges - 1) div (2 * n_wedges)")
+    levels = levels.withColumn("_needed", needed).where("_needed > 0").withColumn("_all", F.expr("_needed >= _many"))
+    reached = wedges.join(levels.select(*by, "n_wedges", "_total", "_needed", "_all"), [*by, "n_wedges"])
+    cut = with_global_rank(reached.where("not _all"), [*map(F.col, by), F.col("vertex")], "_place")
+    first = cut.groupBy(*by).agg(F.min("_place").alias("_first"))
+    cut = cut.join(first, by)
+    chosen = reached.where("_all").select(*by, "vertex", "n_wedges", "_total").unionByName(
+        cut.where(F.col("_place") - F.col("_first") < F.col("_needed")).select(*by, "vertex", "n_wedges", "_total"))
+    return chosen.select(*by, "vertex", "n_wedges", (F.col("n_wedges") / F.col("_total")).alias("share"))

@@ -1,4 +1,4 @@
-"""Top-k rows per group without sorting a whole hot group in one task."""
+"""Places of rows in an order that spans many tasks."""
 
 from __future__ import annotations
 
@@ -8,26 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    rank_col: str = "rank", salt_buckets: int = 64,
-                    salt_key: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows of every group by ``order``, numbered 1..k in ``rank_col``.
+def with_global_rank(rows: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Adds ``name``, the place of each row in ``order`` from 1, without bringing all rows into one task.
 
-    A plain window over a group sorts all its rows in one task; one hot group
-    (say a third of the data) would then stall the job.  Rows are first ranked
-    within ``(group, salt)`` sub-groups, where the salt hashes ``salt_key``
-    columns, and only their first ``k`` survive; the final window then sees at
-    most ``k * salt_buckets`` rows per group.  The order must be total (end it
-    with a unique column) so the result is deterministic.
+    Rows are cut into ranges, each range is numbered by itself, and starts where those before it end.
     """
-    group = list(group)
-    salt_cols = [F.col(c) for c in (salt_key or df.columns)]
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
-    inner = Window.partitionBy(*group, "_salt").orderBy(*order)
-    local = salted.withColumn("_r", F.row_number().over(inner)).where(F.col("_r") <= k)
-    outer = Window.partitionBy(*group).orderBy(*order)
-    return (
-        local.drop("_r", "_salt")
-        .withColumn(rank_col, F.row_number().over(outer))
-        .where(F.col(rank_col) <= k)
-    )
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    placed = ranged.withColumn("_within", within).join(F.broadcast(starts), "_range")
+    return placed.select(*rows.columns, (F.col("_before") + F.col("_within")).alias(name))

@@ -37,18 +37,19 @@ def vertex_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def orient_by_degree(edges: DataFrame, by: Sequence[str] = (),
-                     degrees: DataFrame | None = None) -> DataFrame:
-    """``*by, src, dst, dst_degree``: each clean edge pointed to its higher (degree, label) end."""
+                     degrees: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """``*by, src, dst, dst_degree, *keep``: each clean edge pointed to its higher (degree, label) end."""
     deg = degrees if degrees is not None else vertex_degrees(edges, by)
     du = deg.select(*by, F.col("vertex").alias("u"), F.col("degree").alias("_du"))
     dv = deg.select(*by, F.col("vertex").alias("v"), F.col("degree").alias("_dv"))
-    both = edges.select(*by, "u", "v").join(du, [*by, "u"]).join(dv, [*by, "v"])
+    both = edges.select(*by, "u", "v", *keep).join(du, [*by, "u"]).join(dv, [*by, "v"])
     u_first = (F.col("_du") < F.col("_dv")) | ((F.col("_du") == F.col("_dv")) & (F.col("u") < F.col("v")))
     return both.select(
         *by,
         F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("src"),
         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("dst"),
         F.when(u_first, F.col("_dv")).otherwise(F.col("_du")).alias("dst_degree"),
+        *keep,
     )
 
 
@@ -108,6 +109,32 @@ def triangles(edges: DataFrame, by: Sequence[str] = (), materialized: bool = Tru
     return triangles_from_oriented(oriented_edges(edges, by, materialized), by)
 
 
+def triangles_with_sides(edges: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, a, b, c, ab, ac, bc``: every triangle once, with the column ``value`` of each of its sides.
+
+    ``edges`` has ``*by, u, v`` and that column, and is clean.  The values travel with the edges through
+    the plan of :func:`triangles`, so they are not looked up again.
+    """
+    kept = materialize(edges.select(*by, "u", "v", F.col(value).alias("_value")))
+    oriented = materialize(orient_by_degree(kept, by, keep=["_value"]))
+
+    def side(x: str, y: str, degree: str) -> DataFrame:
+        return oriented.select(*by, F.col("src").alias(x), F.col("dst").alias(y), F.col("dst_degree").alias(degree),
+                               F.col("_value").alias(x + y))
+
+    ranked = (F.col("_dy") < F.col("_dz")) | ((F.col("_dy") == F.col("_dz")) & (F.col("_y") < F.col("_z")))
+    pairs = side("_x", "_y", "_dy").join(side("_x", "_z", "_dz"), [*by, "_x"]).where(ranked)
+    closed = pairs.join(side("_y", "_z", "_dc").drop("_dc"), [*by, "_y", "_z"])
+    # Sorted by their ends, the sides of a < b < c are ab, ac and bc.
+    sides = F.sort_array(F.array(*[
+        F.struct(F.least(x, y).alias("u"), F.greatest(x, y).alias("v"), F.col(x + y).alias("value"))
+        for x, y in (("_x", "_y"), ("_x", "_z"), ("_y", "_z"))
+    ]))
+    return closed.select(*by, sides.alias("_s")).select(
+        *by, F.col("_s")[0]["u"].alias("a"), F.col("_s")[0]["v"].alias("b"), F.col("_s")[1]["v"].alias("c"),
+        *[F.col("_s")[i]["value"].alias(name) for i, name in enumerate(("ab", "ac", "bc"))])
+
+
 def triangle_count(edges: DataFrame) -> DataFrame:
     """``n_triangles``: one row, 0 when the graph has no triangle."""
     return triangles(edges).agg(F.count(F.lit(1)).alias("n_triangles"))

@@ -7,13 +7,13 @@ labels in different files stay apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trianglekit.operators import metrics
-from trianglekit.operators.adjacency import forward_adjacency, forward_wedge_counts
+from trianglekit.operators.adjacency import dominating_wedge_vertices, forward_adjacency, forward_wedge_counts
+from trianglekit.operators.components import connected_components
 from trianglekit.operators.neighbors import common_neighbor_pairs as neighbor_pairs
-from trianglekit.operators.ranking import top_k_per_group
 from trianglekit.operators.triangles import count_per_graph, materialize, triangles, vertex_degrees
 from trianglekit.plans.common import (
     CLEAN_GRAPHS_SQL,
@@ -127,19 +127,16 @@ def top_triangle_vertices(spark: SparkSession, data_dir: str, k: int = 100) -> D
     """``rank, path, vertex, n_triangles``: the ``k`` vertices on the most triangles overall."""
     counts = vertex_triangle_count_table(spark, data_dir)
     top = counts.orderBy(F.desc("n_triangles"), "path", "vertex").limit(k)
-    ranked = top_k_per_group(
-        top.withColumn("_all", F.lit(0)), ["_all"],
-        [F.desc("n_triangles"), F.col("path"), F.col("vertex")], k, salt_buckets=1,
-    )
-    return ranked.select(F.col("rank").cast("int"), "path", "vertex", "n_triangles")
+    # The window sees the k rows alone.
+    place = F.row_number().over(Window.orderBy(F.desc("n_triangles"), "path", "vertex"))
+    return top.select(place.cast("int").alias("rank"), "path", "vertex", "n_triangles")
 
 
 def top_degree_vertices(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """``path, rank, vertex, degree``: the ``k`` highest-degree vertices of every file graph."""
-    ranked = top_k_per_group(
-        vertex_degree_table(spark, data_dir), BY_PATH,
-        [F.desc("degree"), F.col("vertex")], k, salt_key=["vertex"],
-    )
+    largest_first = Window.partitionBy("path").orderBy(F.desc("degree"), "vertex")
+    degrees = vertex_degree_table(spark, data_dir)
+    ranked = degrees.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= k)
     return ranked.select("path", F.col("rank").cast("int"), "vertex", "degree")
 
 
@@ -202,16 +199,26 @@ def triangle_counts_per_collection(spark: SparkSession, data_dir: str) -> DataFr
 def export_clean_edge_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """``path, value``: every file's clean edges written back as ``u,v`` text, one folder per file.
 
-    Text is written with ``partitionBy("path")``, so each file graph gets its
-    own folder of plain edge-list files that the line-edge rule reads back into
-    the same graph (labels with outer white space excepted).
+    Each file graph gets its own folder of plain edge-list files, which the line-edge rule reads back
+    into the same graph (labels with outer white space excepted).  Rows are gathered by folder first, and
+    names such as ``01`` come back as they are.
     """
-    lines = file_graphs(spark, data_dir).select(
-        "path", F.concat_ws(",", "u", "v").alias("value")
-    )
+    lines = file_graphs(spark, data_dir).select("path", F.concat_ws(",", "u", "v").alias("value"))
     target = output or output_location(spark, "export_clean_edge_lists")
-    lines.write.mode("overwrite").partitionBy("path").text(target)
-    return spark.read.text(target).select("path", "value")
+    lines.hint("rebalance", "path").write.mode("overwrite").partitionBy("path").text(target)
+    return spark.read.schema("value string, path string").text(target).select("path", "value")
+
+
+def hub_wedge_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, vertex, n_wedges, share``: the fewest vertices that make half of a file's forward wedges."""
+    return dominating_wedge_vertices(file_graphs(spark, data_dir), BY_PATH)
+
+
+def connected_components_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, vertex, component``: every vertex with the smallest label that clean edges of its file reach."""
+    node = lambda end: F.struct("path", F.col(end).alias("label"))
+    found = connected_components(file_graphs(spark, data_dir).select(node("u").alias("x"), node("v").alias("y")))
+    return found.select("node.path", F.col("node.label").alias("vertex"), F.col("component.label").alias("component"))
 
 
 def k_truss(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
@@ -348,6 +355,12 @@ SELECT c.collection, c.n_files, coalesce(e.n, 0) AS n_edges, coalesce(t.n, 0) AS
 FROM (SELECT collection, count(*) AS n_files FROM edge_files GROUP BY collection) c
 LEFT JOIN (SELECT collection, count(*) AS n FROM ce GROUP BY collection) e USING (collection)
 LEFT JOIN (SELECT collection, count(*) AS n FROM ct GROUP BY collection) t USING (collection)"""
+HUB_WEDGE_REPORT_SQL = CLEAN_GRAPHS_SQL + """,
+h AS (SELECT path, u AS vertex, count(*) * (count(*) - 1) // 2 AS n_wedges FROM fe GROUP BY path, u),
+r AS (SELECT *, sum(n_wedges) OVER (PARTITION BY path) AS total,
+             sum(n_wedges) OVER (PARTITION BY path ORDER BY n_wedges DESC, vertex ROWS UNBOUNDED PRECEDING) AS upto
+      FROM h)
+SELECT path, vertex, n_wedges, n_wedges / total AS share FROM r WHERE n_wedges > 0 AND 2 * (upto - n_wedges) < total"""
 EXPORT_CLEAN_EDGE_LISTS_SQL = CLEAN_GRAPHS_SQL + "SELECT path, u || ',' || v AS value FROM fe"
 APPROX_TRIANGLE_COUNTS_ALL_FILES_SQL = CLEAN_GRAPHS_SQL + """
 SELECT f.path, CAST(count(t.a) AS DOUBLE) AS n_triangles_est

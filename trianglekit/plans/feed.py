@@ -14,10 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trianglekit.operators import metrics
+from trianglekit.operators.components import triangle_components
 from trianglekit.operators.neighbors import all_common_neighbors
-from trianglekit.operators.ranking import top_k_per_group
 from trianglekit.operators.edges import clean_edges, drop_null_endpoints, drop_self_loops
-from trianglekit.operators.triangles import count_per_graph, materialize, triangles, vertex_degrees
+from trianglekit.operators.triangles import (
+    count_per_graph,
+    materialize,
+    triangles,
+    triangles_with_sides,
+    vertex_degrees,
+)
+from trianglekit.operators.truss import k_truss, truss_numbers
 from trianglekit.plans.common import CLEAN_GRAPHS_SQL, graph_and_triangles, output_location, write_table
 from trianglekit.sources import tables
 
@@ -108,28 +115,11 @@ def feed_vertex_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.vertex_triangle_counts(edges, tri, BY_GRAPH)
 
 
-def triangle_times(edges: DataFrame, tri: DataFrame, by: list[str]) -> DataFrame:
-    """``*by, a, b, c, opened_at, closed_at`` from edges carrying ``first_seen``."""
-    def side(x: str, y: str, name: str) -> DataFrame:
-        return edges.select(*by, F.col("u").alias(x), F.col("v").alias(y), F.col("first_seen").alias(name))
-
-    timed = (
-        tri.join(side("a", "b", "_ab"), [*by, "a", "b"])
-        .join(side("a", "c", "_ac"), [*by, "a", "c"])
-        .join(side("b", "c", "_bc"), [*by, "b", "c"])
-    )
-    return timed.select(
-        *by, "a", "b", "c",
-        F.least("_ab", "_ac", "_bc").alias("opened_at"),
-        F.greatest("_ab", "_ac", "_bc").alias("closed_at"),
-    )
-
-
 def timed_triangles(feed: DataFrame) -> DataFrame:
     """``graph_name, a, b, c, opened_at, closed_at`` for every feed triangle."""
-    observed = edge_observations(feed).select("graph_name", "u", "v", "first_seen")
-    edges, tri = graph_and_triangles(observed, BY_GRAPH)
-    return triangle_times(observed, tri, BY_GRAPH)
+    found = triangles_with_sides(edge_observations(feed), "first_seen", BY_GRAPH)
+    return found.select(
+        *BY_GRAPH, "a", "b", "c", F.least("ab", "ac", "bc").alias("opened_at"), F.greatest("ab", "ac", "bc").alias("closed_at"))
 
 
 def feed_triangle_closing_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +127,47 @@ def feed_triangle_closing_times(spark: SparkSession, data_dir: str) -> DataFrame
     return timed_triangles(records(spark, data_dir))
 
 
+def directed_cycles(feed: DataFrame, by: list[str]) -> DataFrame:
+    """``*by, a, b, c``: every cycle a -> b -> c -> a of records ``*by, src, dst``, ``a`` the smallest label.
+
+    Each undirected edge says in which directions it was recorded, and a triangle is a cycle if its sides
+    agree.  One that is recorded both ways all around is two cycles.
+    """
+    kept = drop_self_loops(drop_null_endpoints(feed))
+    up = F.col("src") < F.col("dst")
+    edges = kept.groupBy(*by, F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).agg(
+        F.struct(F.bool_or(up).alias("up"), F.bool_or(~up).alias("down")).alias("ways"))
+    found = triangles_with_sides(edges, "ways", by)
+    cycle = lambda b, c, agrees: F.when(agrees, F.struct(F.col("a"), F.col(b).alias("b"), F.col(c).alias("c")))
+    both = F.array_compact(F.array(
+        cycle("b", "c", F.col("ab.up") & F.col("bc.up") & F.col("ac.down")),
+        cycle("c", "b", F.col("ac.up") & F.col("bc.down") & F.col("ab.down"))))
+    return found.select(*by, F.inline(both))
+
+
+def feed_directed_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``graph_name, a, b, c``: the directed 3-cycles of every feed graph, such as rings of transfers."""
+    return directed_cycles(records(spark, data_dir), BY_GRAPH)
+
+
+def edge_truss_communities_per_feed(
+    spark: SparkSession, data_dir: str, k: int = 4, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """``graph_name, u, v, comp_u, comp_v``: the k-truss of every feed graph as of a time, cut into communities.
+
+    Edges of one triangle belong together; a community is named by its smallest edge.
+    """
+    if k < 3:
+        raise ValueError("k must be at least 3")
+    feed = records(spark, data_dir).where(F.col("event_time") < F.lit(as_of))
+    edges, tri = graph_and_triangles(feed_edges(feed), BY_GRAPH)
+    dense = materialize(k_truss(edges, tri, k, BY_GRAPH))
+    found = triangle_components(triangles(dense, BY_GRAPH), BY_GRAPH)
+    sides = F.array(*[F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in ("ab", "ac", "bc")])
+    # The smallest triangle of a community has its smallest edge as its first side.
+    return found.select(*BY_GRAPH, F.inline(sides), F.col("comp_a").alias("comp_u"), F.col("comp_b").alias("comp_v")).distinct()
+
+
 def feed_daily_triangle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """``graph_name, day, n_triangles``: triangles closed by the end of every day.
 
@@ -205,8 +236,6 @@ def approx_feed_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``graph_name, u, v, trussness``: the truss number of every clean feed edge."""
-    from trianglekit.operators.truss import truss_numbers
-
     edges, tri = graph_and_triangles(feed_edges(records(spark, data_dir)), BY_GRAPH)
     return truss_numbers(edges, tri, BY_GRAPH).select(
         "graph_name", "u", "v", F.col("trussness").cast("int")
@@ -219,7 +248,8 @@ def link_suggestions(edges: DataFrame, by: list[str], k: int = 10) -> DataFrame:
     sharing the most neighbours with it, ties broken by label."""
     pairs = all_common_neighbors(edges, by)
     both = pairs.unionByName(pairs.select(*by, F.col("y").alias("x"), F.col("x").alias("y"), "n_common"))
-    ranked = top_k_per_group(both, [*by, "x"], [F.desc("n_common"), F.col("y")], k, salt_key=["y"])
+    best_first = Window.partitionBy(*by, "x").orderBy(F.desc("n_common"), "y")
+    ranked = both.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select(*by, "x", F.col("rank").cast("int"), "y", "n_common")
 
 
@@ -281,6 +311,11 @@ SELECT d.graph_name, d.day,
        (SELECT count(*) FROM timed t WHERE t.graph_name = d.graph_name
           AND CAST(timezone('UTC', t.closed_at) AS DATE) <= d.day) AS n_triangles
 FROM days d"""
+FEED_DIRECTED_CYCLES_SQL = """
+WITH d AS (SELECT DISTINCT graph_name, src, dst FROM edge_records WHERE src <> dst)
+SELECT x.graph_name, x.src AS a, x.dst AS b, y.dst AS c
+FROM d x JOIN d y ON y.graph_name = x.graph_name AND y.src = x.dst AND x.src < y.src AND x.src < y.dst
+JOIN d z ON z.graph_name = x.graph_name AND z.src = y.dst AND z.dst = x.src"""
 FEED_GRAPH_SUMMARY_SQL = CLEAN_GRAPHS_SQL + _FEED_TIMES_SQL + """,
 dr AS (SELECT DISTINCT * FROM edge_records)
 SELECT g.graph_name, g.n_rows, r.n_records, g.n_rows - r.n_records AS n_redelivered,
