@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 # Words are runs of anything but space and \t \n \v \f \r, which is how bytes.split() cuts UTF-8.
@@ -61,6 +59,19 @@ def map_text_slices(
 
 
 def send_to_tasks(spark: SparkSession, value: Any) -> Callable[[], Any]:
-    """Sends an object of this package to the executors once; tasks call the result to get their copy."""
-    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: pickle.loads(sent.value)
+    """Sends an object to the executors once; tasks call the result to get theirs.
+
+    Of an object of this package its attributes are sent, and each task puts its class around them
+    without another copy.
+    """
+    own = type(value).__module__.startswith(__package__)
+    sent, kind = spark.sparkContext.broadcast(vars(value) if own else value), type(value)
+
+    def receive() -> Any:
+        if not own:
+            return sent.value
+        made = kind.__new__(kind)
+        vars(made).update(sent.value)
+        return made
+
+    return receive
