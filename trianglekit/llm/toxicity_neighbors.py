@@ -44,6 +44,7 @@ COMMON = 0.08
 BLOCK = 16
 #: Examples are compared in this many parts, each a run of blocks.
 PARTS = 16
+DIRECTIONS = 32
 TEXTS_AT_ONCE = 64
 ORDERS = np.random.default_rng(12).integers(0, 1 << 64, 12, np.uint64)
 WORD = re.compile(r"[^\W\d_]+")
@@ -109,8 +110,10 @@ class ExampleIndex:
         order = np.argsort(terms, kind="stable")
         rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[order]
         terms, values = terms[order], frequency_weight(often[order])
+        del order  # the arrays of all terms are large, so each goes as soon as it can
         first = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]])[:len(terms)])
         self.terms, has = terms[first], np.diff(np.append(first, len(terms)))
+        del terms
         at = np.repeat(np.arange(len(has), dtype=np.int32), has)
         found = lambda chosen: np.bincount(at, chosen[rows], len(has))
         toxic, every = found(counted * labels.astype(float)), found(counted.astype(float))
@@ -118,27 +121,31 @@ class ExampleIndex:
         ratio = _label_ratio(toxic, every - toxic, n_toxic, n - n_toxic)
         self.weights = ((np.log((1 + n) / (1 + every)) + 1e-6) * np.sqrt(1 + ratio)).astype(np.float32)
         values *= self.weights[at]
-        del at
         values /= np.sqrt(np.bincount(rows, values**2, len(ids))).astype(np.float32)[rows]
 
         common = np.flatnonzero(has > COMMON * len(ids))
         self.column = np.full(len(has), -1, np.int32)
         self.column[common] = np.arange(len(common))
-        column = np.repeat(self.column, has)
+        column = self.column[at]
+        del at
         dense = column >= 0
+        column, row, value = column[dense], rows[dense], values[dense]
+        rows, values = rows[~dense], values[~dense]
         part = BLOCK * max(1, -(-len(ids) // (BLOCK * PARTS)))
-        matrix = np.zeros((part * PARTS, len(common)), np.float32)
-        matrix[rows[dense], column[dense]] = values[dense]
-        order = _together(matrix, np.arange(len(ids)), BLOCK)
-        self.matrix = np.zeros_like(matrix)
-        self.matrix[:len(ids)] = matrix[order]
-        self.largest = self.matrix.reshape(len(matrix) // BLOCK, BLOCK, len(common)).max(1).T.copy()
-        self.ids, self.labels = ids[order], labels[order].astype(float)
-        self.base = float(self.labels.mean()) if len(ids) else 0.0
+        self.matrix = np.zeros((part * PARTS, len(common)), np.float32)
+        self.matrix[row, column] = value
+        # A few random directions tell well enough which examples are similar.
+        directions = np.random.default_rng(5).standard_normal((len(common), DIRECTIONS)).astype(np.float32)
+        order = _together(self.matrix[:len(ids)] @ directions, np.arange(len(ids)), BLOCK)
         place = np.empty(len(ids), np.uint16 if len(ids) < 1 << 16 else np.uint32)
         place[order] = np.arange(len(ids))
+        self.matrix[:] = 0
+        self.matrix[place[row], column] = value
+        self.largest = self.matrix.reshape(len(self.matrix) // BLOCK, BLOCK, len(common)).max(1).T.copy()
+        self.ids, self.labels = ids[order], labels[order].astype(float)
+        self.base = float(self.labels.mean()) if len(ids) else 0.0
         has[common] = 0
-        self.rows, self.values = place[rows[~dense]], values[~dense]
+        self.rows, self.values = place[rows], values
         self.starts = np.concatenate([[0], np.cumsum(has)])
         self.shares, self.chances = np.array([0.0, 1.0]), np.array([0.0, 1.0])
 
@@ -267,11 +274,13 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     counted[order[np.concatenate([[True], ~same])[:len(order)]]] = True
     terms, often = examples["terms"].combine_chunks(), np.frombuffer(b"".join(examples["often"].to_pylist()), np.uint8)
     sizes, terms = terms.value_lengths().to_numpy(), terms.flatten().to_numpy()
-    index = ExampleIndex(ids, labels_of, sizes, terms, often, counted)
+    del examples
     ends = np.cumsum(sizes)
     judged = np.argsort(np.array([xxhash.xxh64_intdigest(str(i)) for i in ids], np.uint64))[:MAX_JUDGED]
-    index.calibrate(ids[judged], labels_of[judged],
-                    [(terms[ends[i] - sizes[i]:ends[i]], often[ends[i] - sizes[i]:ends[i]]) for i in judged])
+    vectors = [(terms[ends[i] - sizes[i]:ends[i]].copy(), often[ends[i] - sizes[i]:ends[i]].copy()) for i in judged]
+    index = ExampleIndex(ids, labels_of, sizes, terms, often, counted)
+    del terms, often
+    index.calibrate(ids[judged], labels_of[judged], vectors)
     return index
 
 
