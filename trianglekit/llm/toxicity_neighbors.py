@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -104,16 +104,22 @@ def _together(vectors: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 class ExampleIndex:
     """Labelled examples as unit TF-IDF vectors."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, often: np.ndarray,
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: Sequence[tuple[np.ndarray, np.ndarray]],
                  counted: np.ndarray):
-        """Example i has ``sizes[i]`` of the ``terms``, each as often as ``often`` says; weights count it if ``counted[i]``."""
-        order = np.argsort(terms, kind="stable")
-        rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[order]
-        terms, values = terms[order], frequency_weight(often[order])
-        del order  # the arrays of all terms are large, so each goes as soon as it can
-        first = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]])[:len(terms)])
-        self.terms, has = terms[first], np.diff(np.append(first, len(terms)))
-        del terms
+        """``vectors`` has the term vector of each example; the weights count it if ``counted`` says so."""
+        sizes = np.fromiter((len(terms) for terms, _ in vectors), np.int64, len(ids))
+        self.terms = np.empty(0, np.int64)
+        for start in range(0, len(ids), 1000):
+            self.terms = np.union1d(self.terms, np.concatenate([terms for terms, _ in vectors[start:start + 1000]]))
+        # Term, example and frequency share one number, so that a single array is sorted, in place.
+        entries, end = np.empty(int(sizes.sum()), np.int64), 0
+        for i, (terms, often) in enumerate(vectors):
+            entries[end:end + len(terms)] = np.searchsorted(self.terms, terms) << 32 | i << 8 | often
+            end += len(terms)
+        entries.sort()
+        has = np.bincount(entries >> 32, minlength=len(self.terms))
+        rows, values = (entries >> 8 & 0xFFFFFF).astype(np.int32), frequency_weight((entries & 255).astype(np.uint8))
+        del entries
         at = np.repeat(np.arange(len(has), dtype=np.int32), has)
         found = lambda chosen: np.bincount(at, chosen[rows], len(has))
         toxic, every = found(counted * labels.astype(float)), found(counted.astype(float))
@@ -272,15 +278,11 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     order = np.lexsort((ids, labels_of, sketches))  # of near copies, the one with the smallest id counts
     same = (np.diff(sketches[order]) == 0) & (np.diff(labels_of[order]) == 0)
     counted[order[np.concatenate([[True], ~same])[:len(order)]]] = True
-    terms, often = examples["terms"].combine_chunks(), np.frombuffer(b"".join(examples["often"].to_pylist()), np.uint8)
-    sizes, terms = terms.value_lengths().to_numpy(), terms.flatten().to_numpy()
-    del examples
-    ends = np.cumsum(sizes)
+    vectors = [(terms.values.to_numpy(), np.frombuffer(often.as_buffer(), np.uint8))
+               for batch in examples.to_batches() for terms, often in zip(batch["terms"], batch["often"])]
+    index = ExampleIndex(ids, labels_of, vectors, counted)
     judged = np.argsort(np.array([xxhash.xxh64_intdigest(str(i)) for i in ids], np.uint64))[:MAX_JUDGED]
-    vectors = [(terms[ends[i] - sizes[i]:ends[i]].copy(), often[ends[i] - sizes[i]:ends[i]].copy()) for i in judged]
-    index = ExampleIndex(ids, labels_of, sizes, terms, often, counted)
-    del terms, often
-    index.calibrate(ids[judged], labels_of[judged], vectors)
+    index.calibrate(ids[judged], labels_of[judged], [vectors[i] for i in judged])
     return index
 
 
