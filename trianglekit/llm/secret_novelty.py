@@ -1,8 +1,8 @@
 """Secrets in texts: known formats, and strings that a primed compressor finds new.
 
 Three patterns find assignments to secret names, access keys and long hexadecimal
-strings.  Beyond them, a string that follows a sensitive word within ``REACH``
-characters is a candidate.  It is compressed with a zstandard dictionary made of the
+strings.  Beyond them, a string that starts within ``REACH`` characters after a
+sensitive word is a candidate, however long it is.  It is compressed with a zstandard dictionary made of the
 text around it and of common identifiers: a name, a path or a word that the text uses
 elsewhere costs few bytes, a random key costs nearly as many as it has characters.
 Candidates that stay incompressible are reported as ``novel``.
@@ -28,10 +28,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: Words after which a secret may stand.
 SENSITIVE = re.compile(
-    r"passw(?:or)?d|passphrase|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|authorization"
+    r"passw(?:or)?d|passphrase|secret|token|(?:api|access|private)[\x20_-]?key|credential|bearer|authorization"
     r"|signature", re.ASCII | re.IGNORECASE,
 )
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=~-]{12,}", re.ASCII)
+LEAST = 12
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=~-]{%d,}" % LEAST, re.ASCII)
 REACH = 64
 AROUND = 2048
 #: Compressed bytes per character from which a candidate is new to its surroundings.
@@ -58,27 +59,40 @@ def _is_key_like(text: str) -> bool:
     return any(c.isdigit() for c in text) and any(c.isalpha() for c in text)
 
 
+def _joined(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The stretches of text that the spans cover, in order and apart from each other."""
+    stretches: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if stretches and start <= stretches[-1][1]:
+            start, end = stretches[-1][0], max(end, stretches.pop()[1])
+        stretches.append((start, end))
+    return stretches
+
+
 def find_spans(text: str | None) -> list[tuple[int, int, str]]:
-    """``start, end, kind`` of every secret, by start, then kind; positions count code points."""
+    """``start, end, kind`` of every secret, by start, then kind; positions count code points.
+
+    A null or empty text has none.  Candidates and known secrets are both walked through
+    in the order of the text, so that the time grows with its length.
+    """
     if not text:
         return []
     found = [(m.start(), m.end(), 1) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16] if "AKIA" in text else []
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     if marks := list(SENSITIVE.finditer(text)):
         found += [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-        covered, tried = [(a, b) for a, b, _ in found], -1
+        known, at, tried = _joined(found), 0, 0
         for mark in marks:
-            for m in CANDIDATE.finditer(text, max(tried, mark.end()), mark.end() + REACH):
-                tried = m.end()
-                whole = CANDIDATE.match(text, m.start())
-                start, end = whole.span()
+            for m in CANDIDATE.finditer(text, max(tried, mark.end()), mark.end() + REACH + LEAST - 1):
+                start, end = CANDIDATE.match(text, m.start()).span()
                 tried = end
-                if not _is_key_like(whole[0]) or any(a < end and start < b for a, b in covered):
+                while at < len(known) and known[at][1] <= start:
+                    at += 1
+                if at < len(known) and known[at][0] < end or not _is_key_like(text[start:end]):
                     continue
                 around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
-                if novelty(whole[0], around) >= NOVELTY:
+                if novelty(text[start:end], around) >= NOVELTY:
                     found.append((start, end, 3))
-                    covered.append((start, end))
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda f: (f[0], f[2], f[1]))]
 
 
