@@ -102,6 +102,44 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     assert got == pytest.approx({("a", "x", "1"): 10, ("a", "x", "2"): 1000, ("a", "y", "1"): 500, ("b", "x", "1"): 890})
 
 
+def test_what_nobody_wants_is_no_supply(spark):
+    leaves = spark.createDataFrame(
+        [("a", "x", "1", 10), ("a", "x", "2", 900), ("b", "x", "1", 1000), ("b", "y", "2", 50)],
+        "domain string, lang string, source string, tokens long")
+    weights = spark.createDataFrame(
+        [("source", "2", None, 0.0), ("lang", "x", ["b"], 3.0)],
+        "level string, name string, within array<string>, weight double")
+    got = {(r.domain, r.lang, r.source): r.budget for r in source_mix.leaf_budgets(leaves, weights, 1000, 1).collect()}
+    # Source 2 weighs nothing beside source 1, so a has 10 to give and b gets the rest; alone under b and y, it counts.
+    assert got == pytest.approx({("a", "x", "1"): 10, ("a", "x", "2"): 0, ("b", "x", "1"): 940, ("b", "y", "2"): 50})
+    got = {(r.domain, r.lang, r.source): r.budget for r in source_mix.leaf_budgets(leaves, weights, 110, 1).collect()}
+    assert got == pytest.approx({("a", "x", "1"): 10, ("a", "x", "2"): 0, ("b", "x", "1"): 75, ("b", "y", "2"): 25})
+
+
+def test_the_mixture_takes_what_a_plain_walk_takes(spark):
+    rows = [(i, "w " * (i * 7 % 13), "en" if i % 3 else "de", "big" if i % 5 else None) for i in range(1500)]
+    docs = spark.createDataFrame([*rows, *rows[:40]], "doc_id long, text string, lang string, source string")
+    weights = spark.createDataFrame([("lang", "de", 5.0)], "level string, name string, weight double")
+    taken = source_mix.mix_sources(docs, weights, F.lit("d"), None, 3, 11)
+    got = sorted((r.doc_id, r.epoch) for r in taken.select("row.doc_id", "epoch").collect())
+    budgets = {(r.lang, r.source): r.budget for r in taken.select("lang", "source", "budget").distinct().collect()}
+    orders = docs.withColumn("source", F.coalesce("source", F.lit(""))).select(
+        "*", source_mix.n_tokens(F.col("text")).alias("n"),
+        *[F.xxhash64(F.lit(11), F.lit(e).cast("long"), F.xxhash64("doc_id", "text")).alias(f"e{e}") for e in range(3)]
+    ).toPandas()
+    expected = []
+    for leaf, own in orders.groupby(["lang", "source"]):
+        left = budgets[leaf]
+        for epoch in range(3):
+            for _, same in own.sort_values(f"e{epoch}").groupby(f"e{epoch}"):
+                if left <= 0 or same.n.sum() > left:
+                    left = -1
+                    break
+                left -= same.n.sum()
+                expected += [(int(i), epoch) for i in same.doc_id]
+    assert len(budgets) == 4 and got == sorted(expected)
+
+
 def test_leaves_take_whole_epochs_and_the_prefix_of_one_more(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, "w " * (1 + i % 7), "en", "big" if i % 4 else "small") for i in range(4000)],
                                  "doc_id long, text string, lang string, source string")

@@ -5,6 +5,7 @@ shared among its children by weight, but a child gets no more than it can supply
 its tokens times the epochs allowed.  What a child can't take goes to its siblings
 by weight, and only what all of them together can't take reaches the ancestors'
 other children, because a node's own supply is what its children can supply.
+A child of weight 0 gets nothing, so it supplies nothing either.
 
 A leaf's documents stand in a seeded random order that is another one in each
 epoch.  The leaf takes whole epochs as long as its budget lasts, and of the next
@@ -53,22 +54,45 @@ def share_budget(children: DataFrame, parent: list[str]) -> DataFrame:
     return levels.withColumn("budget", budget).drop("w", "fill", "level")
 
 
+def _weigh(nodes: DataFrame, weights: DataFrame, depth: int) -> DataFrame:
+    """Adds ``child``, the name of each node, and its ``weight``: the one given for its place, else for its name, else 1."""
+    above, level = LEVELS[:depth], LEVELS[depth]
+    own = weights.where(F.col("level") == level)
+    anywhere = own.where(F.col("within").isNull()).select(F.col("name").alias("child"), F.col("weight").alias("named"))
+    placed = own.where(F.col("within").isNotNull()).select(
+        F.col("name").alias("child"), F.col("within").alias("place"), F.col("weight").alias("given")
+    )
+    nodes = nodes.withColumn("child", F.col(level)).withColumn("place", F.array(*above).cast("array<string>"))
+    weighed = nodes.join(F.broadcast(placed), ["child", "place"], "left").join(F.broadcast(anywhere), "child", "left")
+    return weighed.withColumn("weight", F.coalesce("given", "named", F.lit(1.0)).cast("double")).drop(
+        "place", "given", "named")
+
+
 def leaf_budgets(leaves: DataFrame, weights: DataFrame, total: float | None, max_epochs: float) -> DataFrame:
     """``domain, lang, source, tokens, budget`` of every leaf.
 
     ``leaves`` has the tokens of each leaf.  ``weights`` has ``level, name,
     weight``: the weight of each named node among its siblings; nodes that it does
-    not name weigh 1.  ``total`` is the budget of the root, by default all tokens.
+    not name weigh 1.  It may have ``within``, a list of the names above a node from
+    the domain on, and then holds at that place only and before a weight without one.
+    ``total`` is the budget of the root, by default all tokens.
     """
-    supplied = leaves.withColumn("supply", F.col("tokens") * F.lit(float(max_epochs)))
+    if "within" not in weights.columns:
+        weights = weights.withColumn("within", F.lit(None).cast("array<string>"))
+    levels: list[DataFrame] = []
+    nodes = leaves.withColumn("supply", F.col("tokens") * F.lit(float(max_epochs)))
+    for depth in reversed(range(len(LEVELS))):
+        above = LEVELS[:depth]
+        siblings = Window.partitionBy(*above or [F.lit(0)])
+        nodes = _weigh(nodes, weights, depth).withColumn(
+            "wanted", (F.col("weight") > 0) | (F.sum("weight").over(siblings) <= 0))
+        levels.insert(0, nodes)
+        nodes = nodes.groupBy(*above).agg(
+            F.coalesce(F.sum(F.when(F.col("wanted"), F.col("supply"))), F.lit(0.0)).alias("supply"),
+            F.sum("tokens").alias("tokens"))
     budgets = None
-    for depth, level in enumerate(LEVELS):
+    for depth, nodes in enumerate(levels):
         above, path = list(LEVELS[:depth]), list(LEVELS[: depth + 1])
-        own = weights.where(F.col("level") == level).select(F.col("name").alias("child"), "weight")
-        nodes = supplied.groupBy(*path).agg(F.sum("supply").alias("supply"), F.sum("tokens").alias("tokens"))
-        nodes = nodes.withColumn("child", F.col(level)).join(F.broadcast(own), "child", "left").withColumn(
-            "weight", F.coalesce(F.col("weight").cast("double"), F.lit(1.0))
-        )
         if budgets is None:
             root = F.sum("tokens").over(Window.partitionBy(F.lit(0))) if total is None else F.lit(float(total))
             nodes = nodes.withColumn("parent_budget", root.cast("double"))
