@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from trianglekit.functions.text import label_look, strip_line
 from trianglekit.operators.parse import malformed_lines as quarantine
 from trianglekit.operators.parse import parse_edges
-from trianglekit.operators.triangles import vertex_degrees
-from trianglekit.plans.common import CLEAN_GRAPHS_SQL, output_location, prepared_lines, write_table
+from trianglekit.operators.edges import clean_edges, vertices
+from trianglekit.operators.triangles import materialize, triangles, vertex_degrees
+from trianglekit.plans.common import CLEAN_GRAPHS_SQL, file_graphs, output_location, prepared_lines, write_table
 from trianglekit.sources import arguments, tables
 from trianglekit.sources.lines import remove_first_line_bom
 
@@ -104,6 +105,28 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("path", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
+def triangles_hidden_by_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, a, b, c``: triangles that a file would have if labels of one look were one vertex, and has not.
+
+    The corners are looks.  Only files in which labels share a look are searched, and each label's look
+    is found once.
+    """
+    by = ["path"]
+    edges = materialize(file_graphs(spark, data_dir))
+    looks = materialize(vertices(edges, by).select(*by, "vertex", label_look("vertex").alias("look")))
+    shared = looks.groupBy(*by, "look").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*by).distinct()
+    edges = materialize(edges.join(shared, by, "left_semi"))
+    named = lambda corner: looks.select(*by, F.col("vertex").alias(corner), F.col("look").alias(f"look_{corner}"))
+    seen = materialize(edges.join(named("u"), [*by, "u"]).join(named("v"), [*by, "v"]))
+    merged = triangles(clean_edges(seen.select(*by, F.col("look_u").alias("src"), F.col("look_v").alias("dst")), by), by)
+    own = triangles(edges, by)
+    for corner in "abc":
+        own = own.join(named(corner), [*by, corner])
+    corners = F.array_sort(F.array("look_a", "look_b", "look_c"))
+    known = own.select(*by, *[corners[i].alias(name) for i, name in enumerate("abc")])
+    return merged.join(known, [*by, "a", "b", "c"], "left_anti")
+
+
 def label_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, labels, n_labels``: distinct labels of a file that look the same.
 
