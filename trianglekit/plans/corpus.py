@@ -14,6 +14,7 @@ from trianglekit.operators import metrics
 from trianglekit.operators.adjacency import dominating_wedge_vertices, forward_adjacency, forward_wedge_counts
 from trianglekit.operators.components import connected_components
 from trianglekit.operators.neighbors import common_neighbor_pairs as neighbor_pairs
+from trianglekit.operators.patterns import PATTERNS, four_vertex_patterns
 from trianglekit.operators.triangles import count_per_graph, materialize, triangles, vertex_degrees
 from trianglekit.plans.common import (
     CLEAN_GRAPHS_SQL,
@@ -214,6 +215,13 @@ def hub_wedge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return dominating_wedge_vertices(file_graphs(spark, data_dir), BY_PATH)
 
 
+def four_vertex_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path`` and how often each connected pattern of four vertices occurs in its graph, 0 for an empty file."""
+    counts = four_vertex_patterns(file_graphs(spark, data_dir), BY_PATH)
+    listed = tables.edge_files(spark, data_dir).select("path").join(counts, "path", "left")
+    return listed.select("path", *[F.coalesce(n, F.lit(0)).cast("decimal(38,0)").alias(n) for n in PATTERNS])
+
+
 def connected_components_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, vertex, component``: every vertex with the smallest label that clean edges of its file reach."""
     node = lambda end: F.struct("path", F.col(end).alias("label"))
