@@ -47,3 +47,18 @@ def test_common_neighbor_pairs_plan_has_no_cartesian(spark, data_root):
     plan = _plan(common_neighbor_pairs(common.file_graphs(spark, f"{data_root}/sf0.001"), ["path"]))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_statistics_list_triangles_without_labels(spark):
+    import re
+
+    from trianglekit.operators import metrics
+
+    rows = [(g, *e) for g in ("one", "two") for e in (("a", "b"), ("b", "c"), ("a", "c"), ("c", "d"))]
+    edges = spark.createDataFrame([*rows, ("two", "b", "d")], "path string, u string, v string")
+    counts = metrics.vertex_counts_of_graphs(edges, ["path"])
+    found = {(r.path, r.vertex): (r.degree, r.n_triangles) for r in counts.collect()}
+    assert found == {("one", "a"): (2, 1), ("one", "b"): (2, 1), ("one", "c"): (3, 1), ("one", "d"): (1, 0),
+                     ("two", "a"): (2, 1), ("two", "b"): (3, 2), ("two", "c"): (3, 2), ("two", "d"): (2, 1)}
+    joins = re.findall(r"Join \[([^\]]*)\]", _plan(counts))
+    assert joins and not any(name in keys for keys in joins for name in ("path", "label"))
