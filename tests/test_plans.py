@@ -62,3 +62,13 @@ def test_statistics_list_triangles_without_labels(spark):
                      ("two", "a"): (2, 1), ("two", "b"): (3, 2), ("two", "c"): (3, 2), ("two", "d"): (2, 1)}
     joins = re.findall(r"Join \[([^\]]*)\]", _plan(counts))
     assert joins and not any(name in keys for keys in joins for name in ("path", "label"))
+
+
+def test_edge_queries_list_triangles_without_labels(spark, data_root):
+    import re
+
+    from trianglekit.plans import corpus
+
+    for query in (corpus.edge_triangle_support,):
+        joins = re.findall(r"Join \[([^\]]*)\]", _plan(query(spark, f"{data_root}/sf0.001")))
+        assert joins and not any("path" in keys for keys in joins)

@@ -96,8 +96,8 @@ def vertex_triangle_count_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 def edge_triangle_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, u, v, support``: triangles on every clean edge of every file graph."""
-    edges, tri = graph_and_triangles(file_graphs(spark, data_dir), BY_PATH)
-    return metrics.edge_support(edges, tri, BY_PATH)
+    _, edges = number_graphs(file_graphs(spark, data_dir), BY_PATH)
+    return metrics.edge_support(edges, numbered_triangles(edges), ends=("x", "y")).drop("x", "y")
 
 
 def edges_outside_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
