@@ -69,6 +69,6 @@ def test_edge_queries_list_triangles_without_labels(spark, data_root):
 
     from trianglekit.plans import corpus
 
-    for query in (corpus.edge_triangle_support,):
+    for query in (corpus.edge_triangle_support, corpus.edges_outside_triangles):
         joins = re.findall(r"Join \[([^\]]*)\]", _plan(query(spark, f"{data_root}/sf0.001")))
         assert joins and not any("path" in keys for keys in joins)

@@ -102,11 +102,9 @@ def edge_triangle_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edges_outside_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, u, v``: the clean edges of every file graph that lie in no triangle."""
-    edges, tri = graph_and_triangles(file_graphs(spark, data_dir), BY_PATH)
-    from trianglekit.operators.triangles import triangle_edge_rows
-
-    sides = triangle_edge_rows(tri, BY_PATH).select("path", "u", "v")
-    return edges.join(sides, ["path", "u", "v"], "left_anti")
+    _, edges = number_graphs(file_graphs(spark, data_dir), BY_PATH)
+    sides = triangle_edge_rows(numbered_triangles(edges)).select(F.col("u").alias("x"), F.col("v").alias("y"))
+    return edges.join(sides, ["x", "y"], "left_anti").select("path", "u", "v")
 
 
 def local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
