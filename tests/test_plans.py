@@ -72,3 +72,18 @@ def test_edge_queries_list_triangles_without_labels(spark, data_root):
     for query in (corpus.edge_triangle_support, corpus.edges_outside_triangles):
         joins = re.findall(r"Join \[([^\]]*)\]", _plan(query(spark, f"{data_root}/sf0.001")))
         assert joins and not any("path" in keys for keys in joins)
+
+
+def test_patterns_are_searched_without_labels(spark):
+    import re
+
+    from trianglekit.operators.patterns import four_vertex_patterns
+
+    # A complete four in one graph and a ring of the same labels in the other.
+    ring = [("a", "b"), ("b", "c"), ("c", "d"), ("a", "d")]
+    rows = [*[("full", *e) for e in [*ring, ("a", "c"), ("b", "d")]], *[("ring", *e) for e in ring]]
+    counts = four_vertex_patterns(spark.createDataFrame(rows, "path string, u string, v string"), ["path"])
+    assert {r.path: (int(r.n_cycles), int(r.n_cliques), int(r.n_paths)) for r in counts.collect()} == {
+        "full": (0, 1, 0), "ring": (1, 0, 0)}
+    joins = re.findall(r"Join \[([^\]]*)\]", _plan(counts))
+    assert joins and not any("path" in keys for keys in joins)

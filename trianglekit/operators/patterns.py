@@ -2,7 +2,7 @@
 
 Nothing but triangles, four-rings and complete fours is searched for.  The other patterns are counted
 with their edges chosen freely, which degrees and triangles tell, and what lies inside a denser pattern
-is taken off.  Vertices are first renamed so that their order is that of their degrees; every ring is
+is taken off.  Vertices are first numbered in the order of their degrees; every ring is
 then found at its largest vertex and every complete four at its smallest, which keeps hubs cheap.
 """
 
@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trianglekit.operators.neighbors import neighbor_rows
-from trianglekit.operators.triangles import materialize, orient_by_degree, triangle_edge_rows, triangles, vertex_degrees
+from trianglekit.operators.triangles import (
+    materialize,
+    number_graphs,
+    numbered_triangles,
+    triangle_edge_rows,
+    triangle_vertices,
+)
 
 PATTERNS = ("n_paths", "n_stars", "n_cycles", "n_tailed_triangles", "n_diamonds", "n_cliques")
 WHOLE = "decimal(38,0)"
@@ -51,43 +57,45 @@ def four_vertex_patterns(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     Each set of four vertices that its edges connect counts in exactly one column.  ``edges`` must be clean.
     """
     by = list(by)
-    degrees = materialize(vertex_degrees(edges, by))
-    name = lambda label, degree: F.concat(F.lpad(degree.cast("string"), 19, "0"), label)
-    own = degrees.select(*by, F.col("vertex").alias("src"), F.col("degree").alias("src_degree"))
-    edges = materialize(orient_by_degree(edges, by, degrees).join(own, [*by, "src"]).select(
-        *by, name(F.col("src"), F.col("src_degree")).alias("u"), name(F.col("dst"), F.col("dst_degree")).alias("v"),
-        F.col("src_degree").alias("du"), F.col("dst_degree").alias("dv")))
-    found = materialize(triangles(edges, by))
-    degree_of = lambda corner: F.substring(corner, 1, 19).cast("bigint")
-
-    stars = degrees.groupBy(*by).agg(_total(_threes(F.col("degree"))).alias("stars"))
-    paths = edges.groupBy(*by).agg(_total(_times(F.col("du") - 1, F.col("dv") - 1)).alias("paths"))
-    tails = found.groupBy(*by).agg(
-        F.count(F.lit(1)).cast(WHOLE).alias("triangles"), _total(degree_of("a") + degree_of("b") + degree_of("c") - 6).alias("tails"))
-    support = triangle_edge_rows(found, by).groupBy(*by, "u", "v").agg(F.count(F.lit(1)).alias("n"))
-    diamonds = support.groupBy(*by).agg(_total(_pairs(F.col("n"))).alias("diamonds"))
-
-    up = edges.select(*by, F.col("u").alias("w"), F.col("v").alias("x"))
-    across = up.join(neighbor_rows(edges, by), [*by, "w"]).where(F.col("n") < F.col("x"))
-    rings = across.groupBy(*by, "x", F.col("n").alias("y")).agg(F.count(F.lit(1)).alias("n")).groupBy(*by).agg(
+    vertices, edges = number_graphs(edges, by, named=False)
+    found = materialize(numbered_triangles(edges))
+    edges = edges.select(F.col("x").alias("u"), F.col("y").alias("v"))
+    number = lambda name: F.col(name).alias("number")
+
+    # Each count is kept at one vertex of its pattern, which tells the graph.
+    beyond = edges.join(vertices.select(F.col("number").alias("v"), "degree"), "v").groupBy(number("u")).agg(
+        F.sum(F.col("degree") - 1).alias("beyond"))
+    corners = triangle_vertices(found).groupBy(number("vertex")).agg(F.count(F.lit(1)).alias("corners"))
+    support = triangle_edge_rows(found).groupBy("u", "v").agg(F.count(F.lit(1)).alias("n"))
+    diamonds = support.groupBy(number("u")).agg(_total(_pairs(F.col("n"))).alias("diamonds"))
+
+    up = edges.select(F.col("u").alias("w"), F.col("v").alias("x"))
+    across = up.join(neighbor_rows(edges), "w").where(F.col("n") < F.col("x"))
+    rings = across.groupBy("x", F.col("n").alias("y")).agg(F.count(F.lit(1)).alias("n")).groupBy(number("x")).agg(
         _total(_pairs(F.col("n"))).alias("rings"))
-    fours = found.join(found.withColumnRenamed("c", "d"), [*by, "a", "b"]).where(F.col("c") < F.col("d")).join(
-        edges.select(*by, F.col("u").alias("c"), F.col("v").alias("d")), [*by, "c", "d"], "left_semi"
-    ).groupBy(*by).agg(F.count(F.lit(1)).cast(WHOLE).alias("n_cliques"))
-
-    counts = stars
-    for part in (paths, tails, diamonds, rings, fours):
-        counts = counts.join(part, by, "left")
+    fours = found.join(found.withColumnRenamed("c", "d"), ["a", "b"]).where(F.col("c") < F.col("d")).join(
+        edges.select(F.col("u").alias("c"), F.col("v").alias("d")), ["c", "d"], "left_semi"
+    ).groupBy(number("a")).agg(F.count(F.lit(1)).alias("fours"))
+
+    at_vertex = vertices
+    for part in (beyond, corners, diamonds, rings, fours):
+        at_vertex = at_vertex.join(part, "number", "left")
+    degree = F.col("degree")
+    counts = at_vertex.na.fill(0, ["beyond", "corners", "diamonds", "rings", "fours"]).groupBy(*by).agg(
+        _total(_threes(degree)).alias("stars"), _total(_times(degree - 1, F.col("beyond"))).alias("paths"),
+        _total(F.col("corners")).alias("corners"), _total(_times(degree - 2, F.col("corners"))).alias("tails"),
+        _total(F.col("diamonds")).alias("diamonds"), _total(F.col("rings")).alias("rings"),
+        _total(F.col("fours")).alias("n_cliques"))
     whole = lambda value: value.cast(WHOLE)
     col = F.col
     return (
-        counts.na.fill(0)
+        counts
         .withColumn("n_diamonds", whole(col("diamonds") - 6 * col("n_cliques")))
         .withColumn("n_cycles", whole(col("rings") - col("n_diamonds") - 3 * col("n_cliques")))
         .withColumn("n_tailed_triangles", whole(col("tails") - 4 * col("n_diamonds") - 12 * col("n_cliques")))
         .withColumn("n_stars", whole(col("stars") - col("n_tailed_triangles") - 2 * col("n_diamonds") - 4 * col("n_cliques")))
         .withColumn("n_paths", whole(
-            col("paths") - 3 * col("triangles") - 2 * col("n_tailed_triangles") - 4 * col("n_cycles")
+            col("paths") - col("corners") - 2 * col("n_tailed_triangles") - 4 * col("n_cycles")
             - 6 * col("n_diamonds") - 12 * col("n_cliques")))
         .select(*by, *PATTERNS)
     )
