@@ -87,3 +87,12 @@ def test_patterns_are_searched_without_labels(spark):
         "full": (0, 1, 0), "ring": (1, 0, 0)}
     joins = re.findall(r"Join \[([^\]]*)\]", _plan(counts))
     assert joins and not any("path" in keys for keys in joins)
+
+
+def test_common_neighbors_are_counted_without_labels(spark, data_root):
+    import re
+
+    from trianglekit.plans import corpus
+
+    joins = re.findall(r"Join \[([^\]]*)\]", _plan(corpus.common_neighbor_pairs(spark, f"{data_root}/sf0.001")))
+    assert joins and not any("path" in keys for keys in joins)
