@@ -96,3 +96,12 @@ def test_common_neighbors_are_counted_without_labels(spark, data_root):
 
     joins = re.findall(r"Join \[([^\]]*)\]", _plan(corpus.common_neighbor_pairs(spark, f"{data_root}/sf0.001")))
     assert joins and not any("path" in keys for keys in joins)
+
+
+def test_components_are_grown_without_labels(spark, data_root):
+    import re
+
+    from trianglekit.plans import corpus
+
+    joins = re.findall(r"Join \[([^\]]*)\]", _plan(corpus.connected_components_all_files(spark, f"{data_root}/sf0.001")))
+    assert joins and not any("path" in keys for keys in joins)
