@@ -105,3 +105,12 @@ def test_components_are_grown_without_labels(spark, data_root):
 
     joins = re.findall(r"Join \[([^\]]*)\]", _plan(corpus.connected_components_all_files(spark, f"{data_root}/sf0.001")))
     assert joins and not any("path" in keys for keys in joins)
+
+
+def test_feed_truss_numbers_are_peeled_without_labels(spark, data_root):
+    import re
+
+    from trianglekit.plans import feed
+
+    joins = re.findall(r"Join \[([^\]]*)\]", _plan(feed.feed_truss_numbers(spark, f"{data_root}/sf0.001")))
+    assert joins and not any("graph_name" in keys for keys in joins)
