@@ -27,6 +27,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trianglekit.operators import spread
+from trianglekit.operators.spread import spread_join
+
 
 def vertex_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, vertex, degree``: the number of clean edges at each vertex."""
@@ -40,9 +43,10 @@ def orient_by_degree(edges: DataFrame, by: Sequence[str] = (),
                      degrees: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """``*by, src, dst, dst_degree, *keep``: each clean edge pointed to its higher (degree, label) end."""
     deg = degrees if degrees is not None else vertex_degrees(edges, by)
-    du = deg.select(*by, F.col("vertex").alias("u"), F.col("degree").alias("_du"))
-    dv = deg.select(*by, F.col("vertex").alias("v"), F.col("degree").alias("_dv"))
-    both = edges.select(*by, "u", "v", *keep).join(du, [*by, "u"]).join(dv, [*by, "v"])
+    both = edges.select(*by, "u", "v", *keep)
+    for end in "uv":
+        of_end = deg.select(*by, F.col("vertex").alias(end), F.col("degree").alias(f"_d{end}"))
+        both = spread_join(both, of_end, [*by, end], F.col(f"_d{end}") > spread.MANY)
     u_first = (F.col("_du") < F.col("_dv")) | ((F.col("_du") == F.col("_dv")) & (F.col("u") < F.col("v")))
     return both.select(
         *by,
@@ -147,8 +151,10 @@ def number_graphs(edges: DataFrame, by: Sequence[str] = (), named: bool = True)
     edges = materialize(edges.select(order).sortWithinPartitions(order))
     vertices = materialize(
         vertex_degrees(edges, by).orderBy("degree", *by, "vertex").withColumn("number", F.monotonically_increasing_id()))
-    ends = {end: vertices.select(*by, F.col("vertex").alias(end), F.col("number").alias(f"_{end}")) for end in "uv"}
-    numbered = edges.join(ends["u"], [*by, "u"]).join(ends["v"], [*by, "v"])
+    numbered = edges
+    for end in "uv":
+        ends = vertices.select(*by, F.col("vertex").alias(end), F.col("number").alias(f"_{end}"), F.col("degree").alias(f"_d{end}"))
+        numbered = spread_join(numbered, ends, [*by, end], F.col(f"_d{end}") > spread.MANY).drop(f"_d{end}")
     return vertices, materialize(numbered.select(
         *(order if named else []), F.least("_u", "_v").alias("x"), F.greatest("_u", "_v").alias("y")))
 

@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trianglekit.operators import spread
+from trianglekit.operators.spread import spread_join
+
 
 def path_keys(files: DataFrame) -> DataFrame:
     """``path, key``: every argument string that names ``path``.
@@ -51,6 +54,8 @@ def argument_lines(args: DataFrame, files: DataFrame, lines: DataFrame,
     """The lines each argument names, with the columns of ``args`` attached.
 
     A line appears once per argument row naming it; callers deduplicate edges.
+    The lines of a large file are spread over many tasks.
     """
-    named = resolve(args, files, arg_col)
-    return lines.join(named, "path", "inner")
+    sizes = lines.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+    named = resolve(args, files, arg_col).join(sizes, "path")
+    return spread_join(lines, named, ["path"], F.col("_n") > spread.MANY).drop("_n")
