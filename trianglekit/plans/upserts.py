@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trianglekit.operators import spread
 from trianglekit.operators.edges import clean_edges
 from trianglekit.operators.parse import parse_edges
+from trianglekit.operators.spread import spread_join
+from trianglekit.operators.triangles import materialize
 from trianglekit.plans.common import CLEAN_GRAPHS_SQL, output_location, prepared_lines
 from trianglekit.sources import tables
 from trianglekit.sources.snapshots import SnapshotTable
@@ -26,9 +29,10 @@ def merge_file_edges(current: DataFrame | None, loaded: DataFrame, listing: Data
     rows = loaded.select(*EDGE_COLUMNS)
     if current is not None:
         rows = current.select(*EDGE_COLUMNS).unionByName(rows)
-    newest = rows.groupBy("path").agg(F.max("modified_at").alias("_newest"))
-    kept = rows.join(newest, "path").where(F.col("modified_at") == F.col("_newest")).drop("_newest")
-    return kept.join(listing.select("path"), "path", "left_semi").distinct()
+    newest = rows.groupBy("path").agg(F.max("modified_at").alias("_newest"), F.count(F.lit(1)).alias("_n"))
+    listed = newest.join(listing.select("path"), "path", "left_semi")
+    kept = spread_join(rows, listed, ["path"], F.col("_n") > spread.MANY).where(F.col("modified_at") == F.col("_newest"))
+    return kept.select(*EDGE_COLUMNS).distinct()
 
 
 def load_file_edges(spark: SparkSession, data_dir: str, paths: DataFrame) -> DataFrame:
@@ -39,8 +43,12 @@ def load_file_edges(spark: SparkSession, data_dir: str, paths: DataFrame) -> Dat
     """
     files = tables.edge_files(spark, data_dir).join(paths.select("path"), "path", "left_semi")
     lines = prepared_lines(spark, data_dir).join(files.select("path"), "path", "left_semi")
-    edges = clean_edges(parse_edges(lines.select("path", "line_no", "value"), "drop"), ["path"])
-    return files.select("path", "modified_at").join(edges, "path", "left").select(*EDGE_COLUMNS)
+    edges = materialize(clean_edges(parse_edges(lines.select("path", "line_no", "value"), "drop"), ["path"]))
+    sizes = edges.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+    files = files.select("path", "modified_at").join(sizes, "path", "left")
+    found = spread_join(edges, files.where("_n is not null"), ["path"], F.col("_n") > spread.MANY)
+    empty = files.where("_n is null").withColumns({end: F.lit(None).cast("string") for end in "uv"})
+    return found.select(*EDGE_COLUMNS).unionByName(empty.select(*EDGE_COLUMNS))
 
 
 def upsert_file_edges(spark: SparkSession, data_dir: str, table: SnapshotTable, paths: DataFrame,
