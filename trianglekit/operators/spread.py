@@ -23,11 +23,11 @@ def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], many: Colu
     """
     on = list(on)
     values = [c for c in table.columns if c not in on]
-    packed = table.select(*on, F.struct(F.lit(True).alias("found"), *values).alias("_value"), many.alias("_many"))
-    few_keys = packed.where("_many").select(*on, F.col("_value").alias("_apart"))
+    packed = table.select(*on, F.struct(F.lit(True).alias("found"), *values).alias("_joined"), many.alias("_many"))
+    few_keys = packed.where("_many").select(*on, F.col("_joined").alias("_apart"))
     # The slot follows from the key, because a constant would be optimized out of the join's keys.
-    others = packed.where("not _many").select(*on, F.xxhash64(*on).alias("_slot"), "_value")
+    others = packed.where("not _many").select(*on, F.xxhash64(*on).alias("_slot"), "_joined")
     slot = F.when(F.col("_apart").isNull(), F.xxhash64(*on)).otherwise(F.xxhash64(*rows.columns))
     found = rows.join(F.broadcast(few_keys), on, "left").withColumn("_slot", slot).join(others, [*on, "_slot"], "left")
-    return found.withColumn("_value", F.coalesce("_apart", "_value")).where("_value is not null").select(
-        *rows.columns, *[F.col("_value")[c].alias(c) for c in values])
+    return found.withColumn("_joined", F.coalesce("_apart", "_joined")).where("_joined is not null").select(
+        *rows.columns, *[F.col("_joined")[c].alias(c) for c in values])
