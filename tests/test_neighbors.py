@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pytest
 
@@ -95,3 +96,11 @@ def test_link_suggestions_match_brute_force(hub_graph):
             for rank, (y, n) in enumerate(sorted(cands, key=lambda c: (-c[1], c[0]))[:10], start=1):
                 want[(g, x, rank)] = (y, n)
     assert got == want
+
+
+def test_pairs_are_counted_where_their_end_is(hub_graph):
+    edges, _ = hub_graph
+    for found in (link_suggestions(edges, ["graph_id"]),):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+        assert dealt and not [keys for keys in dealt if re.search(r"\bx#.*\by#", keys)]
