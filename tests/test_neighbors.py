@@ -8,6 +8,7 @@ import pytest
 
 from trianglekit.operators.edges import clean_edges
 from trianglekit.operators.neighbors import all_common_neighbors, common_neighbor_pairs
+from trianglekit.plans.closure import wedge_features
 from trianglekit.plans.feed import link_suggestions
 
 from helpers import clean
@@ -100,7 +101,7 @@ def test_link_suggestions_match_brute_force(hub_graph):
 
 def test_pairs_are_counted_where_their_end_is(hub_graph):
     edges, _ = hub_graph
-    for found in (link_suggestions(edges, ["graph_id"]),):
+    for found in (link_suggestions(edges, ["graph_id"]), wedge_features(edges, ["graph_id"])):
         plan = found._jdf.queryExecution().executedPlan().toString()
         dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
         assert dealt and not [keys for keys in dealt if re.search(r"\bx#.*\by#", keys)]

@@ -14,8 +14,8 @@ The job learns from the feed's own history:
 
 The scored rows also say whether the edge was observed in the following
 ``horizon`` (``closes_later``), so the score can be checked on data the model
-never saw.  Two-paths are listed with a salted self-join, so a hub's wedges
-are spread over many tasks.
+never saw.  Vertices are numbered once, and graph names and labels join the
+wedges at the end.
 """
 
 from __future__ import annotations
@@ -28,31 +28,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trianglekit.operators.neighbors import two_paths, without_edges
-from trianglekit.operators.triangles import materialize, vertex_degrees
+from trianglekit.operators.neighbors import open_wedges
+from trianglekit.operators.triangles import materialize, number_graphs, vertex_degrees
 from trianglekit.plans.feed import BY_GRAPH, DEFAULT_AS_OF, edge_observations, records
 
 DEFAULT_HORIZON = dt.timedelta(days=91)
 FEATURES = ["log_common", "adamic_adar", "jaccard", "log_degree_product"]
 
 
+def _numbered_features(edges: DataFrame, vertices: DataFrame, by: list[str], later: DataFrame | None = None) -> DataFrame:
+    """``*by, x, y, n_common, adamic_adar, jaccard, degree_x, degree_y, arrives`` per open wedge of numbered edges."""
+    degrees = vertex_degrees(edges.select(F.col("x").alias("u"), F.col("y").alias("v"))).withColumnRenamed("vertex", "number")
+    ends = materialize(vertices.select(*by, "vertex", "number").join(degrees, "number"))
+    of_end = lambda end: [F.col("number").alias(end), F.col("vertex").alias(f"label_{end}"), F.col("degree").alias(f"degree_{end}")]
+    wedges = open_wedges(edges, later).join(ends.select(*by, *of_end("x")), "x").join(ends.select(*of_end("y")), "y")
+    union_size = F.col("degree_x") + F.col("degree_y") - F.col("n_common")
+    return wedges.select(*by, F.col("label_x").alias("x"), F.col("label_y").alias("y"), "n_common", "adamic_adar",
+                         (F.col("n_common") / union_size).alias("jaccard"), "degree_x", "degree_y", "arrives")
+
+
 def wedge_features(edges: DataFrame, by: list[str]) -> DataFrame:
     """``*by, x, y, n_common, adamic_adar, jaccard, degree_x, degree_y`` per open wedge ``x < y``."""
-    paths = two_paths(edges, by)
-    pairs = paths.groupBy(*by, "x", "y").agg(
-        F.count(F.lit(1)).alias("n_common"),
-        F.sum(F.lit(1.0) / F.log(F.col("w_degree").cast("double"))).alias("adamic_adar"),
-    )
-    open_pairs = without_edges(pairs, edges, by)
-    deg = vertex_degrees(edges, by)
-    dx = deg.select(*by, F.col("vertex").alias("x"), F.col("degree").alias("degree_x"))
-    dy = deg.select(*by, F.col("vertex").alias("y"), F.col("degree").alias("degree_y"))
-    union_size = F.col("degree_x") + F.col("degree_y") - F.col("n_common")
-    return (
-        open_pairs.join(dx, [*by, "x"]).join(dy, [*by, "y"])
-        .select(*by, "x", "y", "n_common", "adamic_adar",
-                (F.col("n_common") / union_size).alias("jaccard"), "degree_x", "degree_y")
-    )
+    vertices, numbered = number_graphs(edges, by, named=False, by_degree=False)
+    return _numbered_features(numbered, vertices, by).drop("arrives")
 
 
 def _model_inputs(features: DataFrame) -> DataFrame:
@@ -62,12 +60,6 @@ def _model_inputs(features: DataFrame) -> DataFrame:
     })
 
 
-def _labelled(features: DataFrame, arrivals: DataFrame, by: list[str], name: str) -> DataFrame:
-    """Add ``name``: whether the wedge's edge is among ``arrivals`` (``*by, u, v``)."""
-    arrived = arrivals.select(*by, F.col("u").alias("x"), F.col("v").alias("y"), F.lit(True).alias(name))
-    return features.join(arrived, [*by, "x", "y"], "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-
-
 def closure_scores(observations: DataFrame, as_of: dt.datetime, horizon: dt.timedelta,
                    by: list[str] | None = None) -> DataFrame:
     """Train on the graph at ``as_of - horizon`` and score the open wedges at ``as_of``.
@@ -78,17 +70,18 @@ def closure_scores(observations: DataFrame, as_of: dt.datetime, horizon: dt.time
     seen = F.col("first_seen")
     train_cut = F.lit(as_of - horizon)
     cut, later = F.lit(as_of), F.lit(as_of + horizon)
-    edges = observations.select(*by, "u", "v", "first_seen")
+    vertices, edges = number_graphs(observations, by, named=False, by_degree=False, keep=["first_seen"])
 
-    past = edges.where(seen < train_cut).select(*by, "u", "v")
-    train = _labelled(wedge_features(past, by), edges.where((seen >= train_cut) & (seen < cut)), by, "closed")
+    train = _numbered_features(edges.where(seen < train_cut), vertices, by, edges.where((seen >= train_cut) & (seen < cut)))
+    # Very many wedges have equal features; they are one example with their number as its weight.
+    examples = materialize(_model_inputs(train).groupBy(*FEATURES, F.col("arrives").cast("double").alias("label")).agg(
+        F.count(F.lit(1)).cast("double").alias("n")))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train_rows = assembler.transform(_model_inputs(train)).withColumn("label", F.col("closed").cast("double"))
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(train_rows)
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="n", maxIter=50, regParam=0.01).fit(
+        assembler.transform(examples))
 
-    now = edges.where(seen < cut).select(*by, "u", "v")
-    current = _labelled(wedge_features(now, by), edges.where((seen >= cut) & (seen < later)), by, "closes_later")
-    scored = model.transform(assembler.transform(_model_inputs(current)))
+    current = _numbered_features(edges.where(seen < cut), vertices, by, edges.where((seen >= cut) & (seen < later)))
+    scored = model.transform(assembler.transform(_model_inputs(current))).withColumnRenamed("arrives", "closes_later")
     return scored.select(
         *by, "x", "y", "n_common", "adamic_adar", "jaccard", "degree_x", "degree_y",
         vector_to_array("probability")[1].alias("score"), "closes_later",
@@ -102,5 +95,4 @@ def wedge_closure_model(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     Every open wedge of every feed graph at ``as_of`` with the modelled chance
     that its closing edge arrives within ``horizon``.
     """
-    observations = materialize(edge_observations(records(spark, data_dir)))
-    return closure_scores(observations, as_of, horizon)
+    return closure_scores(edge_observations(records(spark, data_dir)), as_of, horizon)
