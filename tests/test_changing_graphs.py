@@ -94,3 +94,11 @@ def test_one_spelling_brings_triangles(spark, scratch):
         expected |= {(path, *t) for t in brute_triangles(clean((look(u), look(v)) for u, v in edges)) - own}
     found = [tuple(r) for r in quality.triangles_hidden_by_spelling(spark, scratch).collect()]
     assert len(found) == len(set(found)) and set(found) == expected and len(expected) > 3
+
+
+def test_hidden_triangles_meet_by_numbers(spark, scratch):
+    save_corpus(spark, scratch, {"f": ["a,b", "b,c", "x,A", "A,c"]})
+    found = quality.triangles_hidden_by_spelling(spark, scratch)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(a#" in plan and "hashpartitioning(path#" not in plan
+    assert [tuple(r) for r in found.collect()] == [("f", "a", "b", "c")]

@@ -85,18 +85,21 @@ def oriented_edges(edges: DataFrame, by: Sequence[str] = (), materialized: bool
     return materialize(oriented) if materialized else oriented
 
 
-def triangles_from_oriented(oriented: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def triangles_from_oriented(oriented: DataFrame, by: Sequence[str] = (), marked: str | None = None) -> DataFrame:
     """``*by, a, b, c`` from degree-oriented edges (see :func:`oriented_edges`).
 
     Out-neighbour pairs ``(y, z)`` of a vertex are ranked by ``(degree, label)``
     so the closing edge, if present, is the oriented edge ``y -> z``.
+    The column ``marked`` tells which edges have one of some chosen vertices; then only the triangles of
+    these vertices are found, and other pairs are dropped before they are looked up.
     """
+    mark = F.col(marked) if marked else F.lit(True)
     first = oriented.select(*by, F.col("src").alias("_x"), F.col("dst").alias("_y"),
-                            F.col("dst_degree").alias("_dy"))
+                            F.col("dst_degree").alias("_dy"), mark.alias("_my"))
     second = oriented.select(*by, F.col("src").alias("_x"), F.col("dst").alias("_z"),
-                             F.col("dst_degree").alias("_dz"))
+                             F.col("dst_degree").alias("_dz"), mark.alias("_mz"))
     ranked = (F.col("_dy") < F.col("_dz")) | ((F.col("_dy") == F.col("_dz")) & (F.col("_y") < F.col("_z")))
-    pairs = first.join(second, [*by, "_x"]).where(ranked)
+    pairs = first.join(second, [*by, "_x"]).where(ranked & (F.col("_my") | F.col("_mz")))
     closing = oriented.select(*by, F.col("src").alias("_y"), F.col("dst").alias("_z"))
     closed = pairs.join(closing, [*by, "_y", "_z"], "left_semi")
     return closed.select(*by, *sorted_triple("_x", "_y", "_z"))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trianglekit.functions.text import label_look, strip_line
 from trianglekit.operators.parse import malformed_lines as quarantine
 from trianglekit.operators.parse import parse_edges
-from trianglekit.operators.edges import clean_edges, vertices
-from trianglekit.operators.triangles import materialize, triangles, vertex_degrees
+from trianglekit.operators.edges import clean_edges
+from trianglekit.operators.triangles import (
+    materialize,
+    number_graphs,
+    orient_by_degree,
+    triangles_from_oriented,
+    vertex_degrees,
+)
 from trianglekit.plans.common import CLEAN_GRAPHS_SQL, file_graphs, output_location, prepared_lines, write_table
 from trianglekit.sources import arguments, tables
 from trianglekit.sources.lines import remove_first_line_bom
@@ -108,23 +114,38 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def triangles_hidden_by_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, a, b, c``: triangles that a file would have if labels of one look were one vertex, and has not.
 
-    The corners are looks.  Only files in which labels share a look are searched, and each label's look
-    is found once.
+    The corners are looks.  A triangle can only be missing if one of its looks is shared by several labels,
+    so only the triangles of these are searched, by vertex numbers: the smallest number stands for a look.
     """
     by = ["path"]
-    edges = materialize(file_graphs(spark, data_dir))
-    looks = materialize(vertices(edges, by).select(*by, "vertex", label_look("vertex").alias("look")))
-    shared = looks.groupBy(*by, "look").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*by).distinct()
-    edges = materialize(edges.join(shared, by, "left_semi"))
-    named = lambda corner: looks.select(*by, F.col("vertex").alias(corner), F.col("look").alias(f"look_{corner}"))
-    seen = materialize(edges.join(named("u"), [*by, "u"]).join(named("v"), [*by, "v"]))
-    merged = triangles(clean_edges(seen.select(*by, F.col("look_u").alias("src"), F.col("look_v").alias("dst")), by), by)
-    own = triangles(edges, by)
+    vertices, edges = number_graphs(file_graphs(spark, data_dir), by, named=False)
+    alike = Window.partitionBy(*by, "look")
+    shared = materialize(vertices.select(*by, "number", label_look("vertex").alias("look")).select(
+        "number", F.min("number").over(alike).alias("same"), F.count(F.lit(1)).over(alike).alias("n")
+    ).where(F.col("n") > 1).select("number", "same"))
+
+    def with_looks(rows: DataFrame, ends: str) -> DataFrame:
+        for end in ends:
+            rows = rows.join(shared.select(F.col("number").alias(end), F.col("same").alias(f"same_{end}")), end, "left")
+        return rows
+
+    look = lambda end: F.coalesce(f"same_{end}", end)
+    seen = materialize(with_looks(edges, "xy").select(
+        "x", "y", look("x").alias("src"), look("y").alias("dst"),
+        (F.col("same_x").isNotNull() | F.col("same_y").isNotNull()).alias("shared")))
+    united = materialize(clean_edges(seen.select("src", "dst", "shared"), ["shared"]))
+    merged = triangles_from_oriented(materialize(orient_by_degree(united, keep=["shared"])), marked="shared")
+    # Numbers grow with degrees, so they rank the ends of the files' own edges.
+    own = triangles_from_oriented(
+        seen.select(F.col("x").alias("src"), F.col("y").alias("dst"), F.col("y").alias("dst_degree"), "shared"), marked="shared")
+    known = with_looks(own, "abc").select(F.array_sort(F.array(*map(look, "abc"))).alias("_s")).select(
+        *[F.col("_s")[i].alias(name) for i, name in enumerate("abc")])
+    missing = merged.join(known, ["a", "b", "c"], "left_anti")
     for corner in "abc":
-        own = own.join(named(corner), [*by, corner])
-    corners = F.array_sort(F.array("look_a", "look_b", "look_c"))
-    known = own.select(*by, *[corners[i].alias(name) for i, name in enumerate("abc")])
-    return merged.join(known, [*by, "a", "b", "c"], "left_anti")
+        named = vertices.select(*(by if corner == "a" else []), F.col("number").alias(corner), F.col("vertex").alias(f"label_{corner}"))
+        missing = missing.join(named, corner)
+    corners = F.array_sort(F.array(*[label_look(f"label_{corner}") for corner in "abc"]))
+    return missing.select(*by, corners.alias("_s")).select(*by, *[F.col("_s")[i].alias(name) for i, name in enumerate("abc")])
 
 
 def label_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
