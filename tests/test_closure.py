@@ -2,11 +2,12 @@
 
 import datetime as dt
 import random
+import statistics
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from trianglekit.plans.closure import closure_scores, wedge_features
+from trianglekit.plans.closure import FEATURES, _deviations, closure_scores, wedge_features
 from trianglekit.plans.feed import edge_observations
 from trianglekit.operators.edges import clean_edges
 
@@ -64,3 +65,11 @@ def test_wedge_features_are_exact(spark):
     import math
     # Common neighbours A (degree 4) and D (degree 3).
     assert abs(bc.adamic_adar - (1 / math.log(4) + 1 / math.log(3))) < 1e-12
+
+
+def test_examples_spread_like_the_wedges_they_stand_for(spark):
+    rows = [(1.0, 2.0, 0.5, 3.0, 5.0), (2.0, 2.0, 0.1, 4.0, 1.0), (4.0, 2.0, 0.2, 9.0, 2.0)]
+    found = _deviations(spark.createDataFrame(rows, [*FEATURES, "n"]))
+    for i, name in enumerate(FEATURES):
+        values = [row[i] for row in rows for _ in range(int(row[-1]))]
+        assert abs(found[name] - (statistics.stdev(values) or 1)) < 1e-9

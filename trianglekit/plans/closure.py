@@ -60,6 +60,20 @@ def _model_inputs(features: DataFrame) -> DataFrame:
     })
 
 
+def _deviations(examples: DataFrame) -> dict[str, float]:
+    """The standard deviation of each feature over all wedges, of which an example stands for ``n``.
+
+    The model's own scaling takes weights for something else than repeated rows.  A constant feature gets 1.
+    """
+    total = F.sum("n")
+    means = examples.agg(*[(F.sum(F.col("n") * F.col(f)) / total).alias(f) for f in FEATURES]).first()
+    if means[0] is None:
+        return dict.fromkeys(FEATURES, 1.0)
+    squares = examples.agg(*[
+        F.sqrt(F.sum(F.col("n") * (F.col(f) - means[f]) ** 2) / F.greatest(total - 1, F.lit(1.0))).alias(f) for f in FEATURES]).first()
+    return {f: squares[f] or 1.0 for f in FEATURES}
+
+
 def closure_scores(observations: DataFrame, as_of: dt.datetime, horizon: dt.timedelta,
                    by: list[str] | None = None) -> DataFrame:
     """Train on the graph at ``as_of - horizon`` and score the open wedges at ``as_of``.
@@ -76,12 +90,14 @@ def closure_scores(observations: DataFrame, as_of: dt.datetime, horizon: dt.time
     # Very many wedges have equal features; they are one example with their number as its weight.
     examples = materialize(_model_inputs(train).groupBy(*FEATURES, F.col("arrives").cast("double").alias("label")).agg(
         F.count(F.lit(1)).cast("double").alias("n")))
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="n", maxIter=50, regParam=0.01).fit(
-        assembler.transform(examples))
+    deviations = _deviations(examples)
+    assembler = VectorAssembler(inputCols=[f"_{f}" for f in FEATURES], outputCol="features")
+    assembled = lambda rows: assembler.transform(rows.withColumns({f"_{f}": F.col(f) / deviations[f] for f in FEATURES}))
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="n", maxIter=50, regParam=0.01,
+                               standardization=False).fit(assembled(examples))
 
     current = _numbered_features(edges.where(seen < cut), vertices, by, edges.where((seen >= cut) & (seen < later)))
-    scored = model.transform(assembler.transform(_model_inputs(current))).withColumnRenamed("arrives", "closes_later")
+    scored = model.transform(assembled(_model_inputs(current))).withColumnRenamed("arrives", "closes_later")
     return scored.select(
         *by, "x", "y", "n_common", "adamic_adar", "jaccard", "degree_x", "degree_y",
         vector_to_array("probability")[1].alias("score"), "closes_later",
